@@ -388,3 +388,62 @@ def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int = OR
         (spark.read.parquet(folder).write.format("parquet")
             .bucketBy(buckets, "invoiceno").sortBy(*sort_cols)
             .saveAsTable(store.name(table)))
+
+
+# -- the notebook build: orders by invoice and time, stored by period --------
+def load_orders_by_period(spark: SparkSession, store: Store, periods=None) -> int:
+    """Drop orders and items, then rebuild orders with one row per invoice
+    and time, stored split by period.  A time outside every period fails
+    the write, so nothing is stored."""
+    from salesmart.schemas import ORDER_PERIODS
+
+    batch = normalise.orders_by_time_batch(store.read(CLEAN), periods or ORDER_PERIODS)
+    store.drop("order_items")
+    store.drop("orders")
+    return store.rebuild(batch.select(*ORDERS_PERIOD_SCHEMA.fieldNames()), "orders", partition_by=["period"])
+
+
+def load_dated_items(spark: SparkSession, store: Store) -> int:
+    """Rebuild order items carrying their line's time, after checking that
+    each refers to an order by invoice and time and to a product."""
+    batch = normalise.order_items_dated_batch(store.read(CLEAN)).select(*ORDER_ITEMS_DATED_SCHEMA.fieldNames())
+    violations = {
+        "fk_invoiceno_invoicedate": checks.check_missing_references(
+            batch, store.read("orders"), ["invoiceno", "invoicedate"]).count(),
+        "fk_stockcode": checks.check_missing_references(batch, store.read("products"), ["stockcode"]).count(),
+        "ck_quantity": batch.where(F.col("quantity") == 0).count(),
+    }
+    checks.raise_on_violations(violations)
+    store.drop("order_items")
+    return store.rebuild(batch, "order_items")
+
+
+def run_notebook_refresh(spark: SparkSession, store: Store, source: DataFrame, show: bool = True) -> dict:
+    """The notebook version end to end: staging replaced, keys from 1000,
+    rejected replaced, customers and products inserted if absent, orders
+    rebuilt by invoice and time into periods, dated items, and a fact joined
+    on invoice and time together; the three reports are printed."""
+    from salesmart.schemas import NOTEBOOK_KEY_START
+
+    store.replace(source, STAGING)
+    transformed = run_transform(spark, store, continue_keys=False, key_start=NOTEBOOK_KEY_START, rejected_mode="replace")
+    if transformed["status"] == "no_data":
+        return {"status": "no_data"}
+    ensure_normalised_tables(store)
+    clean = store.read(CLEAN)
+    batches = normalised_batches(clean)
+    inserted = {
+        "customers": store.insert_if_absent(batches["customers"], "customers", KEYS["customers"]),
+        "products": store.insert_if_absent(batches["products"], "products", KEYS["products"]),
+    }
+    orders = load_orders_by_period(spark, store)
+    items = load_dated_items(spark, store)
+    built = build_star(spark, store, dated=True)
+    results = run_reports(spark, store, sizes=built, show=show)
+    if show:
+        for r in results:
+            print(r["report"])
+            for row in r["result"]:
+                print("  ", tuple(row))
+    return {"status": "success", "inserted": inserted, "orders": orders, "order_items": items, **built,
+            "reports": {r["report"]: r["rows"] for r in results}}

@@ -383,3 +383,244 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     store = staged_store(spark, data_dir)
     return checks.profile_columns(store.read(jobs.STAGING))
+
+
+# -- stage jobs ---------------------------------------------------------------
+def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = staged_store(spark, data_dir)
+    result = jobs.run_transform(spark, store)
+    return _summary_frame(
+        spark, result,
+        "status string, valid_transactions bigint, returns bigint, total_processed bigint, rejected bigint, discarded bigint",
+    )
+
+
+NORMALISE_SUMMARY = (
+    "status string, source_table string, schema_ready boolean, total_inserted bigint, insert_customers bigint, "
+    "insert_products bigint, insert_orders bigint, insert_order_items bigint"
+)
+
+
+def run_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, result = normalised_store(spark, data_dir)
+    return _summary_frame(spark, result, NORMALISE_SUMMARY)
+
+
+STAR_SUMMARY = (
+    "status string, dim_customer bigint, dim_product bigint, dim_date bigint, fact_table_rows bigint, "
+    "top_countries_by_revenue bigint, top_products_by_revenue bigint, monthly_revenue_trend bigint, failed_queries int"
+)
+
+
+def star_summary_row(result: dict) -> dict:
+    return {"status": result["status"], **result["dimension_tables"], "fact_table_rows": result["fact_table_rows"],
+            **result["analytics_queries"], "failed_queries": result["failed_queries"]}
+
+
+def run_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = normalised_store(spark, data_dir)
+    return _summary_frame(spark, star_summary_row(jobs.run_star(spark, store)), STAR_SUMMARY)
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, sizes = star_store(spark, data_dir)
+    results = jobs.run_reports(spark, store, sizes=sizes)
+    return spark.createDataFrame([(r["report"], r["rows"], r["failed"]) for r in results], "report string, rows bigint, failed boolean")
+
+
+def stages_frame(spark: SparkSession, stages: list[dict]) -> DataFrame:
+    return spark.createDataFrame([(s["stage"], s["status"], s["rows"]) for s in stages], "stage string, status string, rows bigint")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two daily refreshes in a row on kept stores; the final fact table."""
+    store = new_store(spark)
+    jobs.run_refresh(spark, store, read_input(spark, data_dir, "invoice_lines"))
+    jobs.run_refresh(spark, store, read_input(spark, data_dir, "invoice_lines_next"))
+    return store.read("fact_sales")
+
+
+RERUN_TABLES = ("retail_data_rejected", "retail_data_clean", "retail_data_returns", "customers", "products",
+                "orders", "order_items", "dim_customer", "dim_product", "dim_date", "fact_sales")
+
+
+def rerun_no_op(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the same export with keys restarting: the second run changes
+    nothing and its normalise reports no_op."""
+    store = new_store(spark)
+    source = read_input(spark, data_dir, "invoice_lines")
+    jobs.run_refresh(spark, store, source, continue_keys=False, rejected_mode="replace")
+    folder = fresh_folder(spark, "first-run")
+    first_counts = {}
+    for table in RERUN_TABLES:
+        rows = store.read(table)
+        rows.write.parquet(f"{folder}/{table}")
+        first_counts[table] = spark.read.parquet(f"{folder}/{table}").count()
+    stages = jobs.run_refresh(spark, store, source, continue_keys=False, rejected_mode="replace")
+    normalised = next(s for s in stages if s["stage"] == "normalise")
+    if normalised["status"] != "no_op":
+        raise RuntimeError(f"second load inserted rows: {normalised['summary']}")
+    out = []
+    for table in RERUN_TABLES:
+        before = spark.read.parquet(f"{folder}/{table}")
+        after = store.read(table)
+        same = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+        out.append((table, first_counts[table], after.count(), same))
+    return spark.createDataFrame(out, "table_name string, rows_after_first bigint, rows_after_second bigint, same_rows boolean")
+
+
+def rerun_same_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the same export with continued keys: items and revenue double."""
+    store = new_store(spark)
+    source = read_input(spark, data_dir, "invoice_lines")
+    jobs.run_refresh(spark, store, source)
+    jobs.run_refresh(spark, store, source)
+    return reports.top_countries_by_revenue(store.read("fact_sales"), store.read("dim_customer"))
+
+
+def notebook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = new_store(spark)
+    jobs.run_notebook_refresh(spark, store, read_input(spark, data_dir, "invoice_lines"))
+    return store.read("fact_sales")
+
+
+def monthly_revenue_trend_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = new_store(spark)
+    jobs.run_notebook_refresh(spark, store, read_input(spark, data_dir, "invoice_lines"), show=False)
+    return reports.monthly_revenue_trend(store.read("fact_sales"), store.read("dim_date"))
+
+
+def load_orders_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = normalised_store(spark, data_dir)
+    jobs.load_orders_by_period(spark, store)
+    return store.read("orders")
+
+
+def load_order_items_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = normalised_store(spark, data_dir)
+    jobs.load_orders_by_period(spark, store)
+    jobs.load_dated_items(spark, store)
+    return store.read("order_items")
+
+
+def range_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = normalised_store(spark, data_dir)
+    jobs.load_orders_by_period(spark, store)
+    return store.read("orders").groupBy("period").agg(F.count(F.lit(1)).alias("order_rows"))
+
+
+def orders_in_date_range(spark: SparkSession, data_dir: str, low: str = "2011-07-01 00:00:00", high: str = "2011-10-01 00:00:00") -> DataFrame:
+    """Orders in [low, high) from the period-partitioned table, reading only matching periods."""
+    store, _ = normalised_store(spark, data_dir)
+    jobs.load_orders_by_period(spark, store)
+    return layout.in_time_range(store.read("orders"), "invoicedate", low, high).select("invoiceno", "invoicedate", "customerid")
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = normalised_store(spark, data_dir)
+    jobs.cluster_orders(spark, store)
+    return store.read("orders")
+
+
+def bucketed_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = normalised_store(spark, data_dir)
+    jobs.bucket_orders_and_items(spark, store)
+    return store.read("order_items")
+
+
+# -- sources, sinks and table operations ---------------------------------------
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export as CSV files and read the folder back."""
+    folder = fresh_folder(spark, "csv-export")
+    csv_source.write_csv(read_input(spark, data_dir, "invoice_lines"), folder)
+    return csv_source.read_csv(spark, folder)
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = new_store(spark)
+    store.replace(read_input(spark, data_dir, "invoice_lines"), "invoice_lines")
+    return store.read("invoice_lines")
+
+
+QUARTERLY_SALES_SQL = """
+SELECT d.year, d.quarter, count(DISTINCT f.invoiceno) AS orders,
+       CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS revenue
+FROM {olap}.fact_sales f JOIN {olap}.dim_date d ON f.date_id = d.date_id
+WHERE d.year = :year
+GROUP BY d.year, d.quarter"""
+
+
+def sql_query(spark: SparkSession, data_dir: str, year: int = 2011) -> DataFrame:
+    """A parameterised SQL query over the stored star tables: orders and
+    revenue per quarter of one year."""
+    store, _ = star_store(spark, data_dir)
+    return store.sql(QUARTERLY_SALES_SQL, {"year": year})
+
+
+def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a stored clean table holding raw rows with the clean rows."""
+    store = new_store(spark)
+    store.replace(read_input(spark, data_dir, "invoice_lines_next"), jobs.CLEAN)
+    clean = _chain(spark, data_dir).clean
+    store.replace(clean, jobs.CLEAN)
+    return store.read(jobs.CLEAN)
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append both exports' rejected lines to an audit table created on first use."""
+    store = new_store(spark)
+    for source in ("invoice_lines", "invoice_lines_next"):
+        store.append(transform.rejected_rows(read_input(spark, data_dir, source)), jobs.REJECTED)
+    return store.read(jobs.REJECTED)
+
+
+def stage_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload an existing staging table (other column order) with the export."""
+    store = new_store(spark)
+    previous = read_input(spark, data_dir, "invoice_lines_next")
+    store.replace(previous.select(*reversed(previous.columns)), jobs.STAGING)
+    store.truncate_load(read_input(spark, data_dir, "invoice_lines"), jobs.STAGING)
+    return store.read(jobs.STAGING).select(*RAW_SCHEMA.fieldNames())
+
+
+def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the product dimension (holding the catalogue) and recreate it
+    from the products loaded from the export."""
+    store, _ = normalised_store(spark, data_dir)
+    store.replace(read_input(spark, data_dir, "known_products"), "dim_product")
+    store.rebuild(star.dim_product(store.read("products")), "dim_product")
+    jobs.check_key(store, "dim_product", ["stockcode"])
+    return store.read("dim_product")
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+    """Move the customer table to an embedded in-memory SQL database over
+    JDBC and read it back in parallel customer-id ranges."""
+    customers = read_input(spark, data_dir, "known_customers")
+    url = f"jdbc:derby:memory:salesmart_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.write_table(customers, url, "KNOWN_CUSTOMERS")
+    lo, hi = jdbc.column_bounds(customers, "customerid")
+    back = jdbc.read_table_ranges(spark, url, "KNOWN_CUSTOMERS", "customerid", lo, hi + 1, partitions)
+    return back.select(F.col("customerid").cast("bigint"), F.col("country").cast("string"))
+
+
+# -- streams -------------------------------------------------------------------
+def _stream_source(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/invoice_lines.parquet"
+
+
+def stream_stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import staging
+
+    target, checkpoint = fresh_folder(spark, "staged-stream"), fresh_folder(spark, "staged-stream-progress")
+    staging.stage_exports(spark, _stream_source(data_dir), target, checkpoint).awaitTermination()
+    return staging.read_staged(spark, target)
+
+
+def stream_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import staging
+
+    root = fresh_folder(spark, "split-stream")
+    folders = {name: f"{root}/{name}" for name in ("rejected", "clean", "returns")}
+    staging.split_lines(spark, _stream_source(data_dir), folders, f"{root}/_progress").awaitTermination()
+    return staging.read_split(spark, folders["clean"], KEYED_SCHEMA)
