@@ -30,6 +30,7 @@ from salesmart.schemas import (
     ORDERS_SCHEMA,
     PRODUCTS_SCHEMA,
 )
+from salesmart.session import fresh_folder
 from salesmart.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,10 @@ RETURNS = "retail_data_returns"
 def run_extract(spark: SparkSession, store: Store, source: DataFrame) -> dict:
     """Load the export into the staging table (truncate and reload, keeping
     an existing schema) and profile its columns during the same write."""
+    from salesmart.operators.layout import spread
+
     observed = Observation()
-    profiled = source.observe(observed, F.count(F.lit(1)).alias("rows"), *checks.profile_metrics(source))
+    profiled = spread(source).observe(observed, F.count(F.lit(1)).alias("rows"), *checks.profile_metrics(source))
     store.truncate_load(profiled, STAGING)
     metrics = observed.get
     profile = {f.name: (f.dataType.simpleString(), int(metrics[f"non_null_{f.name}"])) for f in source.schema.fields}
@@ -145,59 +148,64 @@ def pending_rows(store: Store, batches: dict[str, DataFrame]) -> dict[str, DataF
     out = {}
     for table, _, keys in NORMALISED:
         target = store.read(table)
-        out[table] = batches[table].join(target.select(*keys), list(keys), "left_anti")
+        out[table] = batches[table].join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
     return out
 
 
-def _violations(df: DataFrame, conditions: dict[str, object]) -> dict[str, int]:
-    if not conditions:
-        return {}
-    row = df.agg(*[F.count_if(cond).alias(name) for name, cond in conditions.items()]).first()
-    return {name: int(row[name] or 0) for name in conditions}
+def materialise_pending(spark: SparkSession, pending: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each pending delta once to the shared folder and read it back.
+
+    The checks and the appends then read the same frozen rows: what is
+    validated is exactly what is written, and the batches (aggregations
+    over all clean lines) are computed once instead of once per check.
+    """
+    folder = fresh_folder(spark, "pending")
+    frozen = {}
+    for table, df in pending.items():
+        path = f"{folder}/{table}"
+        df.write.parquet(path)
+        frozen[table] = spark.read.schema(df.schema).parquet(path)
+    return frozen
 
 
 def validate_pending(store: Store, pending: dict[str, DataFrame]) -> dict[str, int]:
     """Count every key, reference, value and length violation the pending
     rows would cause, before anything is written.
 
-    Key checks group the pending rows on their key; reference checks
-    reduce the children to distinct keys before joining the parents (stored
-    rows plus pending rows); value and length checks share one pass per
-    table.
+    All checks run as one query: each contributes one row per violation,
+    and identical sub-plans (the batches built from the clean lines) are
+    computed once and reused.  Key checks group the pending rows on their
+    key; reference checks reduce the children to distinct keys before
+    joining the parents (stored rows plus pending rows); value and length
+    checks are filters.
     """
-    counts: dict[str, int] = {}
+    names: list[str] = []
+    parts: list[DataFrame] = []
+
+    def add(name: str, rows: DataFrame) -> None:
+        names.append(name)
+        parts.append(rows.select(F.lit(name).alias("check_name")))
+
     for table, _, keys in NORMALISED:
-        counts[f"pk_{'_'.join(keys)}"] = counts.get(f"pk_{'_'.join(keys)}", 0) + checks.check_primary_key(
-            pending[table], keys
-        ).count()
-
-    counts.update(_violations(pending["customers"], {
-        "len_country": F.char_length("country") > MAX_COUNTRY_LENGTH,
-    }))
-    counts.update(_violations(pending["products"], {
-        "len_stockcode": F.char_length("stockcode") > MAX_CODE_LENGTH,
-        "ck_unitprice": F.col("unitprice") < 0,
-    }))
-    counts.update(_violations(pending["orders"], {
-        "len_invoiceno": F.char_length("invoiceno") > MAX_CODE_LENGTH,
-    }))
-    counts.update(_violations(pending["order_items"], {
-        "ck_quantity": F.col("quantity") < 0,
-    }))
+        add(f"pk_{'_'.join(keys)}", checks.check_primary_key(pending[table], keys))
+    add("len_country", pending["customers"].where(F.char_length("country") > MAX_COUNTRY_LENGTH))
+    add("len_stockcode", pending["products"].where(F.char_length("stockcode") > MAX_CODE_LENGTH))
+    add("ck_unitprice", pending["products"].where(F.col("unitprice") < 0))
+    add("len_invoiceno", pending["orders"].where(F.char_length("invoiceno") > MAX_CODE_LENGTH))
+    add("ck_quantity", pending["order_items"].where(F.col("quantity") < 0))
 
     def parents(table: str, keys: list[str]) -> DataFrame:
         return store.read(table).select(*keys).unionByName(pending[table].select(*keys))
 
-    counts["fk_customerid"] = checks.check_missing_references(
-        pending["orders"], parents("customers", ["customerid"]), ["customerid"]
-    ).count()
-    counts["fk_invoiceno"] = checks.check_missing_references(
-        pending["order_items"], parents("orders", ["invoiceno"]), ["invoiceno"]
-    ).count()
-    counts["fk_stockcode"] = checks.check_missing_references(
-        pending["order_items"], parents("products", ["stockcode"]), ["stockcode"]
-    ).count()
-    return counts
+    add("fk_customerid", checks.check_missing_references(pending["orders"], parents("customers", ["customerid"]), ["customerid"]))
+    add("fk_invoiceno", checks.check_missing_references(pending["order_items"], parents("orders", ["invoiceno"]), ["invoiceno"]))
+    add("fk_stockcode", checks.check_missing_references(pending["order_items"], parents("products", ["stockcode"]), ["stockcode"]))
+
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["check_name"]: int(r["n"]) for r in union.groupBy("check_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: found.get(name, 0) for name in names}
 
 
 def conflicting_items(store: Store, items: DataFrame) -> int:
@@ -233,7 +241,7 @@ def run_normalise(
     schema_ready = ensure_normalised_tables(store)
     clean = store.read(CLEAN)
     batches = normalised_batches(clean)
-    pending = pending_rows(store, batches)
+    pending = materialise_pending(spark, pending_rows(store, batches))
 
     violations = validate_pending(store, pending)
     checks.raise_on_violations(violations)
@@ -245,8 +253,7 @@ def run_normalise(
     inserted = {}
     for table, _, _ in NORMALISED:
         if table in tables:
-            target_columns = store.read(table).columns
-            inserted[f"insert_{table}"] = store.append_counted(pending[table].select(*target_columns), table)
+            inserted[f"insert_{table}"] = store.append_counted(pending[table], table)
         else:
             inserted[f"insert_{table}"] = 0
     total = sum(inserted.values())
@@ -260,10 +267,22 @@ def run_normalise(
 
 
 # -- star and reports ------------------------------------------------------
-def check_key(store: Store, table: str, keys) -> None:
-    bad = checks.check_primary_key(store.read(table), keys).count()
+def check_key(store: Store, table: str) -> None:
+    check_keys(store, [table])
+
+
+def check_keys(store: Store, tables) -> None:
+    """Fail unless every table's key is unique and non-null; one query for all."""
+    parts = [
+        checks.check_primary_key(store.read(t), KEYS[t]).select(F.lit(t).alias("table_name"))
+        for t in tables
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    bad = {r["table_name"]: r["n"] for r in union.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     if bad:
-        raise checks.IntegrityError(f"{table}: {bad} null or repeated keys")
+        raise checks.IntegrityError(f"null or repeated keys: {bad}")
 
 
 def build_star(spark: SparkSession, store: Store, dated: bool = False) -> dict:
@@ -277,13 +296,11 @@ def build_star(spark: SparkSession, store: Store, dated: bool = False) -> dict:
         "dim_product": store.rebuild(star.dim_product(products), "dim_product"),
         "dim_date": store.rebuild(star.dim_date(orders), "dim_date"),
     }
-    for table in ("dim_customer", "dim_product", "dim_date"):
-        check_key(store, table, KEYS[table])
     items = store.read("order_items")
     keys = ("invoiceno", "invoicedate") if dated else ("invoiceno",)
     fact = star.fact_sales(items, orders, products, keys=keys)
     counts["fact_sales"] = store.rebuild(fact, "fact_sales")
-    check_key(store, "fact_sales", KEYS["fact_sales"])
+    check_keys(store, ("dim_customer", "dim_product", "dim_date", "fact_sales"))
     return counts
 
 

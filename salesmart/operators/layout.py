@@ -66,3 +66,25 @@ def cluster_by(df: DataFrame, columns: Sequence[str], num_files: int | None = No
     return df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in columns]).sortWithinPartitions(
         *columns
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` partitions (default:
+    the session's default parallelism) when it has fewer.
+
+    An export of many files already has enough partitions and is left
+    alone; a single large file with one row group would otherwise keep
+    every narrow stage after the scan in one task.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hashing each row's scan position balances like round-robin, even when
+    # many rows are identical, without the sort a round-robin shuffle makes
+    # to stay deterministic; the position is itself stable under retries.
+    return (
+        df.withColumn("_spread", F.monotonically_increasing_id())
+        .repartition(target, "_spread")
+        .drop("_spread")
+    )

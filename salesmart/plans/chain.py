@@ -12,13 +12,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from salesmart.operators.layout import spread
 from salesmart.plans import normalise, reports, star, transform
 from salesmart.schemas import KEY_START
 
 
 class Chain:
     def __init__(self, staged: DataFrame, key_start: int = KEY_START):
-        self.staged = staged
+        self.staged = spread(staged)
         self.key_start = key_start
 
     @cached_property

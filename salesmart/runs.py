@@ -319,8 +319,8 @@ def join_items_orders_composite(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = star_store(spark, data_dir)
-    return star.join_fact_dimension(store.read("fact_sales"), store.read("dim_customer"))
+    c = _chain(spark, data_dir)
+    return star.join_fact_dimension(c.fact_sales, c.dim_customer)
 
 
 def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,18 +346,15 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, sizes = star_store(spark, data_dir)
-    return reports.top_countries_by_revenue(store.read("fact_sales"), store.read("dim_customer"), customer_rows=sizes["dim_customer"])
+    return _chain(spark, data_dir).top_countries_by_revenue()
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, sizes = star_store(spark, data_dir)
-    return reports.top_products_by_revenue(store.read("fact_sales"), store.read("dim_product"), product_rows=sizes["dim_product"])
+    return _chain(spark, data_dir).top_products_by_revenue()
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, sizes = star_store(spark, data_dir)
-    return reports.monthly_revenue_trend(store.read("fact_sales"), store.read("dim_date"), date_rows=sizes["dim_date"])
+    return _chain(spark, data_dir).monthly_revenue_trend()
 
 
 def orders_by_customer(spark: SparkSession, data_dir: str, customerid: int = 50000) -> DataFrame:
@@ -589,7 +586,7 @@ def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = normalised_store(spark, data_dir)
     store.replace(read_input(spark, data_dir, "known_products"), "dim_product")
     store.rebuild(star.dim_product(store.read("products")), "dim_product")
-    jobs.check_key(store, "dim_product", ["stockcode"])
+    jobs.check_key(store, "dim_product")
     return store.read("dim_product")
 
 
@@ -605,15 +602,13 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, partitions: int = 4) -> D
 
 
 # -- streams -------------------------------------------------------------------
-def _stream_source(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/invoice_lines.parquet"
 
 
 def stream_stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.streaming import staging
 
     target, checkpoint = fresh_folder(spark, "staged-stream"), fresh_folder(spark, "staged-stream-progress")
-    staging.stage_exports(spark, _stream_source(data_dir), target, checkpoint).awaitTermination()
+    staging.stage_exports(spark, data_dir, target, checkpoint, pattern="invoice_lines.parquet").awaitTermination()
     return staging.read_staged(spark, target)
 
 
@@ -622,5 +617,5 @@ def stream_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = fresh_folder(spark, "split-stream")
     folders = {name: f"{root}/{name}" for name in ("rejected", "clean", "returns")}
-    staging.split_lines(spark, _stream_source(data_dir), folders, f"{root}/_progress").awaitTermination()
+    staging.split_lines(spark, data_dir, folders, f"{root}/_progress", pattern="invoice_lines.parquet").awaitTermination()
     return staging.read_split(spark, folders["clean"], KEYED_SCHEMA)

@@ -23,9 +23,14 @@ from salesmart.schemas import KEY_START, RAW_SCHEMA
 BATCH_ID_STRIDE = 1 << 36
 
 
-def read_exports(spark: SparkSession, path: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of new export files under ``path``."""
+def read_exports(
+    spark: SparkSession, path: str, fmt: str = "parquet", files_per_batch: int | None = None, pattern: str | None = None
+) -> DataFrame:
+    """A stream of the rows of new export files in the folder ``path``
+    (only file names matching ``pattern``, when given)."""
     reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
     if files_per_batch:
@@ -41,9 +46,10 @@ def stage_exports(
     fmt: str = "parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    pattern: str | None = None,
 ) -> StreamingQuery:
     """Append arriving export rows, unchanged, to the staging folder ``target``."""
-    stream = read_exports(spark, source, fmt, files_per_batch)
+    stream = read_exports(spark, source, fmt, files_per_batch, pattern)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(target)
@@ -82,9 +88,10 @@ def split_lines(
     fmt: str = "parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    pattern: str | None = None,
 ) -> StreamingQuery:
     """Split arriving lines into the rejected, clean and returns folders."""
-    stream = read_exports(spark, source, fmt, files_per_batch)
+    stream = read_exports(spark, source, fmt, files_per_batch, pattern)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: split_batch(df, batch_id, folders)
     )
