@@ -164,19 +164,33 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType = RAW_SC
 
 
 # -- CSV copies --------------------------------------------------------------
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; the file source checks it when a read is declared."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def complete_copies(spark: SparkSession, copies_dir: str) -> list[str]:
-    """Complete copy folders under ``copies_dir``, newest first."""
+    """Complete copy folders under ``copies_dir``, newest first.
+
+    The folders are found from their data files (only paths and times are
+    listed, never contents); a folder counts when its ``_SUCCESS`` marker
+    exists.
+    """
     try:
-        markers = (
-            spark.read.format("binaryFile")
-            .load(f"{copies_dir.rstrip('/')}/*/_SUCCESS")
-            .select("path", "modificationTime")
-            .collect()
-        )
+        files = spark.read.format("binaryFile").load(f"{copies_dir.rstrip('/')}/*").select("path", "modificationTime").collect()
     except AnalysisException:
         return []
-    ordered = sorted(markers, key=lambda r: (r["modificationTime"], r["path"]), reverse=True)
-    return [r["path"].rsplit("/", 1)[0] for r in ordered]
+    newest: dict[str, object] = {}
+    for r in files:
+        folder = r["path"].rsplit("/", 1)[0]
+        if folder not in newest or r["modificationTime"] > newest[folder]:
+            newest[folder] = r["modificationTime"]
+    complete = [f for f in newest if path_exists(spark, f"{f}/_SUCCESS")]
+    return sorted(complete, key=lambda f: (newest[f], f), reverse=True)
 
 
 def new_copy_folder(copies_dir: str) -> str:
