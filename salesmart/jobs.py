@@ -30,7 +30,7 @@ from salesmart.schemas import (
     ORDERS_SCHEMA,
     PRODUCTS_SCHEMA,
 )
-from salesmart.session import fresh_folder
+from salesmart.session import fresh_folder, run_concurrently
 from salesmart.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -88,12 +88,11 @@ def run_transform(
 
     rejected_obs = Observation()
     rejected = transform.rejected_rows(staged).observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
-    if rejected_mode == "replace":
-        store.replace(rejected, REJECTED)
-    else:
-        store.append(rejected, REJECTED)
-
-    keyed = transform.key_lines(staged, start)
+    write_rejected = store.replace if rejected_mode == "replace" else store.append
+    keyed = run_concurrently({
+        "rejected": lambda: write_rejected(rejected, REJECTED),
+        "keyed": lambda: transform.key_lines(staged, start),
+    })["keyed"]
     keyed_obs = Observation()
     observed = keyed.observe(
         keyed_obs,
@@ -101,8 +100,10 @@ def run_transform(
         F.count_if(transform.is_clean()).alias("clean"),
         F.count_if(transform.is_return()).alias("returns"),
     )
-    store.replace(transform.valid_sales(observed), CLEAN)
-    store.replace(transform.sales_returns(keyed), RETURNS)
+    run_concurrently({
+        "clean": lambda: store.replace(transform.valid_sales(observed), CLEAN),
+        "returns": lambda: store.replace(transform.sales_returns(keyed), RETURNS),
+    })
     counts = keyed_obs.get
     clean, returns = int(counts["clean"]), int(counts["returns"])
     return {
@@ -160,12 +161,8 @@ def materialise_pending(spark: SparkSession, pending: dict[str, DataFrame]) -> d
     over all clean lines) are computed once instead of once per check.
     """
     folder = fresh_folder(spark, "pending")
-    frozen = {}
-    for table, df in pending.items():
-        path = f"{folder}/{table}"
-        df.write.parquet(path)
-        frozen[table] = spark.read.schema(df.schema).parquet(path)
-    return frozen
+    run_concurrently({table: (lambda df=df, table=table: df.write.parquet(f"{folder}/{table}")) for table, df in pending.items()})
+    return {table: spark.read.schema(df.schema).parquet(f"{folder}/{table}") for table, df in pending.items()}
 
 
 def validate_pending(store: Store, pending: dict[str, DataFrame]) -> dict[str, int]:
@@ -250,12 +247,13 @@ def run_normalise(
         if reused:
             raise checks.IntegrityError(f"{reused} stored transaction ids belong to different lines")
 
-    inserted = {}
-    for table, _, _ in NORMALISED:
-        if table in tables:
-            inserted[f"insert_{table}"] = store.append_counted(pending[table], table)
-        else:
-            inserted[f"insert_{table}"] = 0
+    def append(table: str) -> int:
+        return store.append_counted(pending[table], table) if table in tables else 0
+
+    # Parents before children: customers and products, then orders, then items.
+    inserted = {f"insert_{t}": n for t, n in run_concurrently({t: (lambda t=t: append(t)) for t in ("customers", "products")}).items()}
+    inserted["insert_orders"] = append("orders")
+    inserted["insert_order_items"] = append("order_items")
     total = sum(inserted.values())
     return {
         "status": "no_op" if total == 0 else "success",
@@ -291,11 +289,11 @@ def build_star(spark: SparkSession, store: Store, dated: bool = False) -> dict:
     items and the orders keyed by invoice and time."""
     customers, products = store.read("customers"), store.read("products")
     orders = store.read("orders")
-    counts = {
-        "dim_customer": store.rebuild(star.dim_customer(customers), "dim_customer"),
-        "dim_product": store.rebuild(star.dim_product(products), "dim_product"),
-        "dim_date": store.rebuild(star.dim_date(orders), "dim_date"),
-    }
+    counts = run_concurrently({
+        "dim_customer": lambda: store.rebuild(star.dim_customer(customers), "dim_customer"),
+        "dim_product": lambda: store.rebuild(star.dim_product(products), "dim_product"),
+        "dim_date": lambda: store.rebuild(star.dim_date(orders), "dim_date"),
+    })
     items = store.read("order_items")
     keys = ("invoiceno", "invoicedate") if dated else ("invoiceno",)
     fact = star.fact_sales(items, orders, products, keys=keys)
@@ -309,18 +307,18 @@ def run_reports(spark: SparkSession, store: Store, sizes: dict[str, int] | None
     counts 0 rows and is flagged, and the others still run.  Only the
     report rows (at most one per month or five per top list) reach the
     driver."""
-    out = []
-    for name in reports.REPORTS:
+    def one(name: str) -> dict:
         try:
-            frame = report_frames_one(store, name, sizes)
-            rows = frame.collect()
+            rows = report_frames_one(store, name, sizes).collect()
             if show:
                 log.info("%s:\n%s", name, "\n".join(str(r) for r in rows))
-            out.append({"report": name, "rows": len(rows), "failed": False, "result": rows})
+            return {"report": name, "rows": len(rows), "failed": False, "result": rows}
         except PySparkException as err:
             log.error("report %s failed: %s", name, err)
-            out.append({"report": name, "rows": 0, "failed": True, "result": []})
-    return out
+            return {"report": name, "rows": 0, "failed": True, "result": []}
+
+    done = run_concurrently({name: (lambda name=name: one(name)) for name in reports.REPORTS})
+    return [done[name] for name in reports.REPORTS]
 
 
 def report_frames_one(store: Store, name: str, sizes: dict[str, int] | None = None) -> DataFrame:
