@@ -29,29 +29,31 @@ FROM (
 )"""
 
 
-def chain(source: str = "invoice_lines", start: str = "5000") -> str:
-    return f"""WITH
-keyed AS ({_keyed(source, start)}),
-clean AS (SELECT * FROM keyed WHERE quantity > 0 AND unitprice > 0),
-returns AS (SELECT * FROM keyed WHERE quantity < 0),
-customers AS (
+def chain(source: str = "invoice_lines", start: str = "5000", p: str = "", with_clause: bool = True) -> str:
+    """The common steps as CTEs; ``p`` prefixes every CTE name."""
+    head = "WITH" if with_clause else ","
+    return head + f"""
+{p}keyed AS ({_keyed(source, start)}),
+{p}clean AS (SELECT * FROM {p}keyed WHERE quantity > 0 AND unitprice > 0),
+{p}returns AS (SELECT * FROM {p}keyed WHERE quantity < 0),
+{p}customers AS (
   SELECT customerid, country FROM (
     SELECT customerid, country,
            row_number() OVER (PARTITION BY customerid ORDER BY transaction_id) AS rn
-    FROM clean WHERE customerid IS NOT NULL) WHERE rn = 1),
-products AS (
+    FROM {p}clean WHERE customerid IS NOT NULL) WHERE rn = 1),
+{p}products AS (
   SELECT stockcode, description, unitprice FROM (
     SELECT stockcode, description, unitprice,
            row_number() OVER (PARTITION BY stockcode
                               ORDER BY invoicedate DESC NULLS FIRST, transaction_id DESC) AS rn
-    FROM clean WHERE stockcode IS NOT NULL) WHERE rn = 1),
-orders AS (
+    FROM {p}clean WHERE stockcode IS NOT NULL) WHERE rn = 1),
+{p}orders AS (
   SELECT invoiceno, invoicedate, customerid FROM (
     SELECT invoiceno, invoicedate, customerid,
            row_number() OVER (PARTITION BY invoiceno ORDER BY transaction_id) AS rn
-    FROM clean) WHERE rn = 1),
-order_items AS (SELECT transaction_id, invoiceno, stockcode, quantity FROM clean),
-orders_by_time AS (
+    FROM {p}clean) WHERE rn = 1),
+{p}order_items AS (SELECT transaction_id, invoiceno, stockcode, quantity FROM {p}clean),
+{p}orders_by_time AS (
   SELECT invoiceno, invoicedate, customerid,
          CASE WHEN invoicedate >= TIMESTAMP '2010-12-01' AND invoicedate < TIMESTAMP '2011-01-01' THEN '2010_12'
               WHEN invoicedate >= TIMESTAMP '2011-01-01' AND invoicedate < TIMESTAMP '2011-07-01' THEN '2011_h1'
@@ -60,29 +62,29 @@ orders_by_time AS (
   FROM (
     SELECT invoiceno, invoicedate, customerid,
            row_number() OVER (PARTITION BY invoiceno, invoicedate ORDER BY transaction_id) AS rn
-    FROM clean) WHERE rn = 1),
-order_items_dated AS (
-  SELECT transaction_id, invoiceno, invoicedate, stockcode, quantity FROM clean WHERE quantity <> 0),
-dim_customer AS (SELECT customerid, country FROM customers),
-dim_product AS (SELECT stockcode, description, unitprice FROM products),
-dim_date AS (
+    FROM {p}clean) WHERE rn = 1),
+{p}order_items_dated AS (
+  SELECT transaction_id, invoiceno, invoicedate, stockcode, quantity FROM {p}clean WHERE quantity <> 0),
+{p}dim_customer AS (SELECT customerid, country FROM {p}customers),
+{p}dim_product AS (SELECT stockcode, description, unitprice FROM {p}products),
+{p}dim_date AS (
   SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
          CAST(quarter(date_id) AS INTEGER) AS quarter, rpad(dayname(date_id), 9, ' ') AS day_of_week
-  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM orders)),
-fact_sales AS (
+  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM {p}orders)),
+{p}fact_sales AS (
   SELECT oi.transaction_id, oi.invoiceno, CAST(o.invoicedate AS DATE) AS date_id, o.customerid,
          oi.stockcode, oi.quantity, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
-  FROM order_items oi JOIN orders o ON oi.invoiceno = o.invoiceno
-  JOIN products p ON oi.stockcode = p.stockcode),
-fact_sales_dated AS (
+  FROM {p}order_items oi JOIN {p}orders o ON oi.invoiceno = o.invoiceno
+  JOIN {p}products p ON oi.stockcode = p.stockcode),
+{p}fact_sales_dated AS (
   SELECT oi.transaction_id, oi.invoiceno, CAST(o.invoicedate AS DATE) AS date_id, o.customerid,
          oi.stockcode, oi.quantity, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
-  FROM order_items_dated oi JOIN orders_by_time o
+  FROM {p}order_items_dated oi JOIN {p}orders_by_time o
     ON oi.invoiceno = o.invoiceno AND oi.invoicedate = o.invoicedate
-  JOIN products p ON oi.stockcode = p.stockcode),
-dim_date_dated AS (
+  JOIN {p}products p ON oi.stockcode = p.stockcode),
+{p}dim_date_dated AS (
   SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month
-  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM orders_by_time))
+  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM {p}orders_by_time))
 """
 
 
@@ -322,3 +324,140 @@ SELECT {_KEYED} FROM next_keyed"""
 JDBC_ROUNDTRIP_SQL = "SELECT customerid, country FROM known_customers"
 
 REBUILD_TABLE_SQL = LOAD_PRODUCTS_SQL
+
+# -- stage summaries ------------------------------------------------------------
+_COUNTS = """
+, counts AS (
+  SELECT (SELECT count(*) FROM invoice_lines) AS staged,
+         (SELECT count(*) FROM invoice_lines WHERE CustomerID IS NULL OR isnan(CustomerID)) AS rejected,
+         (SELECT count(*) FROM keyed) AS keyed,
+         (SELECT count(*) FROM clean) AS n_clean,
+         (SELECT count(*) FROM returns) AS n_returns,
+         (SELECT count(*) FROM customers) AS n_customers,
+         (SELECT count(*) FROM products) AS n_products,
+         (SELECT count(*) FROM orders) AS n_orders,
+         (SELECT count(*) FROM dim_date) AS n_dates,
+         (SELECT count(*) FROM fact_sales) AS n_fact,
+         (SELECT least(5, count(DISTINCT c.country) + max(CASE WHEN c.country IS NULL THEN 1 ELSE 0 END))
+            FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid) AS n_top_countries,
+         (SELECT least(5, count(DISTINCT p.description) + max(CASE WHEN p.description IS NULL THEN 1 ELSE 0 END))
+            FROM fact_sales f JOIN dim_product p ON f.stockcode = p.stockcode) AS n_top_products,
+         (SELECT count(DISTINCT (d.year, d.month)) FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id) AS n_months
+)"""
+
+RUN_TRANSFORM_SQL = CHAIN + _COUNTS + """
+SELECT 'success' AS status, CAST(n_clean AS BIGINT) AS valid_transactions, CAST(n_returns AS BIGINT) AS returns,
+       CAST(n_clean + n_returns AS BIGINT) AS total_processed, CAST(rejected AS BIGINT) AS rejected,
+       CAST(keyed - n_clean - n_returns AS BIGINT) AS discarded
+FROM counts"""
+
+RUN_NORMALISE_SQL = CHAIN + _COUNTS + """
+SELECT 'success' AS status, 'retail_data_clean' AS source_table, true AS schema_ready,
+       CAST(n_customers + n_products + n_orders + n_clean AS BIGINT) AS total_inserted,
+       CAST(n_customers AS BIGINT) AS insert_customers, CAST(n_products AS BIGINT) AS insert_products,
+       CAST(n_orders AS BIGINT) AS insert_orders, CAST(n_clean AS BIGINT) AS insert_order_items
+FROM counts"""
+
+RUN_STAR_SQL = CHAIN + _COUNTS + """
+SELECT 'success' AS status, CAST(n_customers AS BIGINT) AS dim_customer, CAST(n_products AS BIGINT) AS dim_product,
+       CAST(n_dates AS BIGINT) AS dim_date, CAST(n_fact AS BIGINT) AS fact_table_rows,
+       CAST(n_top_countries AS BIGINT) AS top_countries_by_revenue,
+       CAST(n_top_products AS BIGINT) AS top_products_by_revenue,
+       CAST(n_months AS BIGINT) AS monthly_revenue_trend, 0 AS failed_queries
+FROM counts"""
+
+RUN_REPORTS_SQL = CHAIN + _COUNTS + """
+SELECT 'top_countries_by_revenue' AS report, CAST(n_top_countries AS BIGINT) AS rows, false AS failed FROM counts
+UNION ALL SELECT 'top_products_by_revenue', CAST(n_top_products AS BIGINT), false FROM counts
+UNION ALL SELECT 'monthly_revenue_trend', CAST(n_months AS BIGINT), false FROM counts"""
+
+RUN_REFRESH_SQL = CHAIN + _COUNTS + """
+SELECT 'extract' AS stage, 'success' AS status, CAST(staged AS BIGINT) AS rows FROM counts
+UNION ALL SELECT 'transform', 'success', CAST(n_clean + n_returns AS BIGINT) FROM counts
+UNION ALL SELECT 'normalise', 'success', CAST(n_customers + n_products + n_orders + n_clean AS BIGINT) FROM counts
+UNION ALL SELECT 'star', 'success', CAST(n_fact AS BIGINT) FROM counts"""
+
+RUN_EXTRACT_SQL = """
+SELECT 'retail_data_staging' AS staging_table, CAST(count(*) AS BIGINT) AS row_count, 8 AS column_count
+FROM invoice_lines"""
+
+EMPTY_INPUT_GUARD_SQL = "SELECT 'ready' AS status, CAST(count(*) AS BIGINT) AS rows_processed FROM invoice_lines"
+
+REQUIRE_COLUMNS_SQL = "SELECT CAST(NULL AS VARCHAR) AS missing_column WHERE false"
+
+PROFILE_COLUMNS_SQL = """
+SELECT 1 AS position, 'InvoiceNo' AS column_name, 'string' AS data_type, CAST(count(InvoiceNo) AS BIGINT) AS non_null FROM invoice_lines
+UNION ALL SELECT 2, 'StockCode', 'string', count(StockCode) FROM invoice_lines
+UNION ALL SELECT 3, 'Description', 'string', count(Description) FROM invoice_lines
+UNION ALL SELECT 4, 'Quantity', 'int', count(Quantity) FROM invoice_lines
+UNION ALL SELECT 5, 'InvoiceDate', 'string', count(InvoiceDate) FROM invoice_lines
+UNION ALL SELECT 6, 'UnitPrice', 'decimal(18,4)', count(UnitPrice) FROM invoice_lines
+UNION ALL SELECT 7, 'CustomerID', 'double', count(*) FILTER (WHERE CustomerID IS NOT NULL AND NOT isnan(CustomerID)) FROM invoice_lines
+UNION ALL SELECT 8, 'Country', 'string', count(Country) FROM invoice_lines"""
+
+VALIDATE_NORMALISED_SQL = """
+SELECT * FROM (VALUES
+  ('pk_customerid', 'customers', 0), ('pk_stockcode', 'products', 0), ('pk_invoiceno', 'orders', 0),
+  ('pk_transaction_id', 'order_items', 0), ('fk_customerid', 'orders', 0), ('fk_invoiceno', 'order_items', 0),
+  ('fk_stockcode', 'order_items', 0), ('ck_unitprice', 'products', 0), ('ck_quantity', 'order_items', 0),
+  ('len_stockcode', 'products', 0), ('len_invoiceno', 'orders', 0), ('len_country', 'customers', 0)
+) AS t(check_name, table_name, violations)"""
+
+_TABLE_COUNTS = """
+SELECT 'retail_data_rejected' AS table_name, (SELECT count(*) FROM invoice_lines WHERE CustomerID IS NULL OR isnan(CustomerID)) AS n
+UNION ALL SELECT 'retail_data_clean', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'retail_data_returns', (SELECT count(*) FROM returns)
+UNION ALL SELECT 'customers', (SELECT count(*) FROM customers)
+UNION ALL SELECT 'products', (SELECT count(*) FROM products)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM orders)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items)
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)"""
+
+RERUN_NO_OP_SQL = CHAIN + f""", table_counts AS ({_TABLE_COUNTS})
+SELECT table_name, CAST(n AS BIGINT) AS rows_after_first, CAST(n AS BIGINT) AS rows_after_second, true AS same_rows
+FROM table_counts"""
+
+RESTART_AFTER_FAILURE_SQL = CHAIN + """
+SELECT 'customers' AS table_name, CAST((SELECT count(*) FROM customers) AS BIGINT) AS rows, true AS equal_to_uninterrupted
+UNION ALL SELECT 'products', (SELECT count(*) FROM products), true
+UNION ALL SELECT 'orders', (SELECT count(*) FROM orders), true
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), true"""
+
+RERUN_SAME_FILE_SQL = CHAIN + """
+SELECT c.country, CAST(round(2 * sum(f.revenue), 2) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS total_orders
+FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid
+GROUP BY c.country
+ORDER BY total_revenue DESC, c.country ASC NULLS LAST
+LIMIT 5"""
+
+QUARTERLY_SALES_SQL = CHAIN + """
+SELECT d.year, d.quarter, CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS orders,
+       CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS revenue
+FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+WHERE d.year = 2011
+GROUP BY d.year, d.quarter"""
+
+APPROX_COUNTRY_SET_SQL = CHAIN + """
+SELECT DISTINCT c.country FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid"""
+
+# Two refreshes in a row: the second numbers its lines after the first's
+# highest clean id, inserts only unseen customers, products and orders, and
+# adds every clean line as an item.
+INCREMENTAL_REFRESH_SQL = chain() + chain(
+    "invoice_lines_next", "(SELECT coalesce(max(transaction_id) + 1, 5000) FROM clean)", p="next_", with_clause=False
+) + """
+, all_orders AS (
+  SELECT * FROM orders
+  UNION ALL SELECT * FROM next_orders n WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.invoiceno = n.invoiceno)),
+all_products AS (
+  SELECT * FROM products
+  UNION ALL SELECT * FROM next_products n WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.stockcode = n.stockcode)),
+all_items AS (SELECT * FROM order_items UNION ALL SELECT * FROM next_order_items)
+SELECT oi.transaction_id, oi.invoiceno, CAST(o.invoicedate AS DATE) AS date_id, o.customerid,
+       oi.stockcode, oi.quantity, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
+FROM all_items oi JOIN all_orders o ON oi.invoiceno = o.invoiceno
+JOIN all_products p ON oi.stockcode = p.stockcode"""
