@@ -79,9 +79,9 @@ def run_transform(
     rejected table is replaced, so reloading the same export is a no-op.
     """
     staged = store.read(STAGING)
-    if staged.isEmpty():
-        return {"status": "no_data", "rows_processed": 0, "valid_transactions": 0, "returns": 0,
-                "total_processed": 0, "rejected": 0, "discarded": 0}
+    guard = transform.guard_input(staged)
+    if guard["status"] == "no_data":
+        return {**guard, "valid_transactions": 0, "returns": 0, "total_processed": 0, "rejected": 0, "discarded": 0}
     transform.require_columns(staged)
 
     start = next_key(store.read_if_exists(CLEAN), default=key_start) if continue_keys else key_start
@@ -144,12 +144,30 @@ def normalised_batches(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def id_range(df: DataFrame, key: str = "transaction_id") -> tuple[int | None, int | None]:
+    """Lowest and highest id of ``df`` (one row to the driver)."""
+    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def stored_in_range(target: DataFrame, lo: int | None, hi: int | None, key: str = "transaction_id") -> DataFrame:
+    """Stored rows whose ``key`` lies in [lo, hi]: the only ones a batch with
+    those ids can collide with.  The range reaches the Parquet scan, and
+    items are appended in id order, so row-group statistics skip the rest
+    of an ever-growing table instead of shuffling it for every load."""
+    if lo is None:
+        return target.where(F.lit(False))
+    return target.where(F.col(key).between(lo, hi))
+
+
 def pending_rows(store: Store, batches: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows of each batch whose key is not stored yet."""
+    lo, hi = id_range(batches["order_items"])
     out = {}
     for table, _, keys in NORMALISED:
         target = store.read(table)
-        out[table] = batches[table].join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+        stored = stored_in_range(target, lo, hi) if table == "order_items" else target
+        out[table] = batches[table].join(stored.select(*keys), list(keys), "left_anti").select(*target.columns)
     return out
 
 
@@ -207,7 +225,8 @@ def validate_pending(store: Store, pending: dict[str, DataFrame]) -> dict[str, i
 
 def conflicting_items(store: Store, items: DataFrame) -> int:
     """Stored items that share an id with a batch item but not its values."""
-    stored = store.read("order_items").select(
+    lo, hi = id_range(items)
+    stored = stored_in_range(store.read("order_items"), lo, hi).select(
         "transaction_id",
         F.col("invoiceno").alias("_inv"), F.col("stockcode").alias("_code"), F.col("quantity").alias("_qty"),
     )

@@ -35,6 +35,17 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
 
 
+def guard_input(staged: DataFrame) -> dict:
+    """``no_data`` with 0 rows for an empty export, else ``ready``.
+
+    It runs before the column check, so an empty export lacking columns
+    still stops cleanly.  Only the first row is ever read here.
+    """
+    if staged.isEmpty():
+        return {"status": "no_data", "rows_processed": 0}
+    return {"status": "ready"}
+
+
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Lower-case every column name; values are untouched."""
     return df.toDF(*[c.lower() for c in df.columns])

@@ -78,13 +78,16 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """'no_data' for an empty export (nothing written), else 'ready' with its row count."""
+    """'no_data' for an empty export (the transform then writes nothing),
+    else 'ready' with its row count, repeated rows counted each time."""
     store = staged_store(spark, data_dir)
-    result = jobs.run_transform(spark, store) if store.read(jobs.STAGING).isEmpty() else None
-    if result is not None:
-        return _summary_frame(spark, {"status": "no_data", "rows_processed": 0}, "status string, rows_processed bigint")
-    rows = store.read(jobs.STAGING).count()
-    return _summary_frame(spark, {"status": "ready", "rows_processed": rows}, "status string, rows_processed bigint")
+    staged = store.read(jobs.STAGING)
+    guard = transform.guard_input(staged)
+    if guard["status"] == "no_data":
+        jobs.run_transform(spark, store)
+    else:
+        guard["rows_processed"] = staged.count()
+    return _summary_frame(spark, guard, "status string, rows_processed bigint")
 
 
 def reject_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,19 +269,28 @@ def products_with_conflicting_latest(spark: SparkSession, data_dir: str) -> Data
 
 
 def merge_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add unseen stock codes to the stored product table (known_products)."""
+    """Add unseen stock codes to the stored product table (known_products);
+    a second merge of the same batch inserts nothing."""
     store = new_store(spark)
     store.replace(read_input(spark, data_dir, "known_products"), "products")
-    store.insert_if_absent(_chain(spark, data_dir).products, "products", ["stockcode"])
+    batch = _chain(spark, data_dir).products
+    store.insert_if_absent(batch, "products", ["stockcode"])
+    again = store.insert_if_absent(batch, "products", ["stockcode"])
+    if again:
+        raise RuntimeError(f"a repeated merge inserted {again} rows")
     return store.read("products")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add unseen customers to the stored customer table (known_customers)."""
+    """Add unseen customers to the stored customer table (known_customers);
+    a second merge of the same batch inserts nothing."""
     store = new_store(spark)
     store.replace(read_input(spark, data_dir, "known_customers"), "customers")
     batch = _chain(spark, data_dir).customers.select(F.col("customerid").cast("bigint"), "country")
     store.insert_if_absent(batch, "customers", ["customerid"])
+    again = store.insert_if_absent(batch, "customers", ["customerid"])
+    if again:
+        raise RuntimeError(f"a repeated merge inserted {again} rows")
     return store.read("customers")
 
 

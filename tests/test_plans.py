@@ -108,3 +108,10 @@ def test_hot_identical_rows_spread_over_partitions(spark):
     assert got == list(range(5000, 5900))
     first = keyed.where("transaction_id < 5300").select("invoiceno").distinct().collect()
     assert [r["invoiceno"] for r in first] == ["1"]
+
+
+def test_item_load_reads_only_the_batch_id_range(spark, loaded):
+    batches = jobs.normalised_batches(loaded.read(jobs.CLEAN))
+    pending = jobs.pending_rows(loaded, batches)
+    text = plan_text(pending["order_items"])
+    assert "GreaterThanOrEqual(transaction_id," in text and "LessThanOrEqual(transaction_id," in text
