@@ -23,11 +23,15 @@ def missing_customer(c: Column | str = "CustomerID") -> Column:
 def cast_customer_id(c: Column | str = "CustomerID") -> Column:
     """Truncate the staged float id toward zero to a 32-bit int.
 
-    NaN becomes null.  ANSI casting makes a value outside the int range fail
-    the job instead of wrapping.
+    NaN becomes null.  A value outside the int range fails the job instead
+    of wrapping, whatever the session's ANSI setting.
     """
     c = _col(c)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c).cast(T.IntegerType())
+    in_range = c.between(F.lit(-(2**31)).cast("double"), F.lit(2**31 - 1).cast("double"))
+    checked = F.when(c.isNull() | F.isnan(c) | in_range, c).otherwise(
+        F.raise_error(F.concat(F.lit("customer id outside the int range: "), c.cast("string")))
+    )
+    return F.when(F.isnan(c), F.lit(None)).otherwise(checked).cast(T.IntegerType())
 
 
 def parse_invoice_time(c: Column | str = "InvoiceDate", pattern: str = INVOICE_DATE_PATTERN) -> Column:

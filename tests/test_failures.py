@@ -52,7 +52,7 @@ def test_unreadable_date_fails_the_transform(spark, store):
 def test_customer_id_outside_int_range_fails(spark, store):
     rows = ROWS + [("103", "A1", "Mug", 1, "2011-01-01 00:00:00", Decimal("2.50"), 3.0e10, "Italy")]
     jobs.run_extract(spark, store, export(spark, rows))
-    with pytest.raises(Exception, match="(?i)overflow|cast"):
+    with pytest.raises(Exception, match="(?i)overflow|cast|outside the int range"):
         jobs.run_transform(spark, store)
 
 
