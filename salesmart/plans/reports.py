@@ -138,3 +138,30 @@ def items_by_invoice_product(items: DataFrame, invoiceno: str, stockcode: str) -
 def preview_rows(df: DataFrame, n: int = 10, key: str = "transaction_id") -> DataFrame:
     """The ``n`` rows with the lowest ``key``."""
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
+def returns_by_product(returns: DataFrame) -> DataFrame:
+    """Returned units, lines and value (at each line's own price) per stock
+    code, from the returns the transform stores."""
+    units = -F.col("quantity")
+    value = (units.cast(T.DecimalType(10, 0)) * F.col("unitprice")).cast(T.DecimalType(29, 4))
+    return returns.groupBy("stockcode").agg(
+        F.sum(units).cast("bigint").alias("returned_units"),
+        F.count(F.lit(1)).alias("return_lines"),
+        F.sum(value).cast(T.DecimalType(38, 4)).alias("returned_value"),
+    )
+
+
+def revenue_by_country_month(
+    fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, customer_rows: int | None = None, date_rows: int | None = None
+) -> DataFrame:
+    """Rounded revenue and distinct orders per customer country and calendar
+    month.  The fact is first reduced to one row per customer, date and
+    invoice, so both dimension joins see far fewer rows than sales."""
+    per_invoice = fact.groupBy("customerid", "date_id", "invoiceno").agg(_revenue_sum().alias("revenue"))
+    joined = join_small(per_invoice, dim_customer.select("customerid", "country"), ["customerid"], small_rows=customer_rows)
+    joined = join_small(joined, dim_date.select("date_id", "year", "month"), ["date_id"], small_rows=date_rows)
+    return joined.groupBy("country", "year", "month").agg(
+        round_money(F.sum("revenue")).alias("revenue"),
+        F.count_distinct("invoiceno").cast("bigint").alias("orders"),
+    )

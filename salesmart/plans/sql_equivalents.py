@@ -461,3 +461,15 @@ SELECT oi.transaction_id, oi.invoiceno, CAST(o.invoicedate AS DATE) AS date_id,
        oi.stockcode, oi.quantity, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
 FROM all_items oi JOIN all_orders o ON oi.invoiceno = o.invoiceno
 JOIN all_products p ON oi.stockcode = p.stockcode"""
+
+RETURNS_BY_PRODUCT_SQL = CHAIN + """
+SELECT stockcode, CAST(sum(-quantity) AS BIGINT) AS returned_units, CAST(count(*) AS BIGINT) AS return_lines,
+       CAST(sum(CAST(-quantity * unitprice AS DECIMAL(29,4))) AS DECIMAL(38,4)) AS returned_value
+FROM returns GROUP BY stockcode"""
+
+REVENUE_BY_COUNTRY_MONTH_SQL = CHAIN + """
+SELECT c.country, d.year, d.month, CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS orders
+FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid
+JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY c.country, d.year, d.month"""

@@ -631,3 +631,15 @@ def stream_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {name: f"{root}/{name}" for name in ("rejected", "clean", "returns")}
     staging.split_lines(spark, data_dir, folders, f"{root}/_progress", pattern="invoice_lines.parquet").awaitTermination()
     return staging.read_split(spark, folders["clean"], KEYED_SCHEMA)
+
+
+# -- further reports -------------------------------------------------------------
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units and value per stock code, from the stored returns table."""
+    store, _ = transformed_store(spark, data_dir)
+    return reports.returns_by_product(store.read(jobs.RETURNS))
+
+
+def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _chain(spark, data_dir)
+    return reports.revenue_by_country_month(c.fact_sales, c.dim_customer, c.dim_date)

@@ -63,6 +63,23 @@ CASES = [
     (runs.insert_if_absent, sql.INSERT_IF_ABSENT_SQL, False),
     (runs.merge_new_products, sql.MERGE_NEW_PRODUCTS_SQL, False),
     (runs.surrogate_key_continue, sql.SURROGATE_KEY_CONTINUE_SQL, False),
+    (runs.returns_by_product, sql.RETURNS_BY_PRODUCT_SQL, False),
+    (runs.revenue_by_country_month, sql.REVENUE_BY_COUNTRY_MONTH_SQL, False),
+    (runs.incremental_refresh, sql.INCREMENTAL_REFRESH_SQL, False),
+    (runs.rerun_same_file, sql.RERUN_SAME_FILE_SQL, True),
+    (runs.sql_query, sql.QUARTERLY_SALES_SQL, False),
+    (runs.run_transform, sql.RUN_TRANSFORM_SQL, False),
+    (runs.run_normalise, sql.RUN_NORMALISE_SQL, False),
+    (runs.run_star, sql.RUN_STAR_SQL, False),
+    (runs.notebook_refresh, sql.NOTEBOOK_FACT_SQL, False),
+    (runs.load_orders_partitioned, sql.LOAD_ORDERS_PARTITIONED_SQL, False),
+    (runs.load_order_items_dated, sql.LOAD_ORDER_ITEMS_DATED_SQL, False),
+    (runs.orders_in_date_range, sql.ORDERS_IN_DATE_RANGE_SQL, False),
+    (runs.range_partition_write, sql.RANGE_PARTITION_COUNTS_SQL, False),
+    (runs.csv_sink, sql.INVOICE_LINES_SQL, False),
+    (runs.table_append, sql.REJECTED_BOTH_EXPORTS_SQL, False),
+    (runs.stage_truncate_load, sql.INVOICE_LINES_SQL, False),
+    (runs.jdbc_roundtrip, sql.JDBC_ROUNDTRIP_SQL, False),
 ]
 
 
