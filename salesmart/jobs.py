@@ -394,6 +394,13 @@ def run_refresh(
 ORDER_BUCKETS = 16
 
 
+def bucket_count(df: DataFrame, minimum: int = ORDER_BUCKETS) -> int:
+    """Buckets for a table: a power of two at least its scan split count,
+    so a bucket holds about one split's worth of rows as the table grows."""
+    n = max(minimum, df.rdd.getNumPartitions())
+    return 1 << (n - 1).bit_length()
+
+
 def cluster_orders(spark: SparkSession, store: Store, columns=("customerid", "invoicedate")) -> None:
     """Rewrite the orders table range-clustered on customer, then time, with
     a Bloom filter on the customer column, so a lookup of one customer or
@@ -410,10 +417,12 @@ def cluster_orders(spark: SparkSession, store: Store, columns=("customerid", "in
     store.replace(spark.read.parquet(folder), "orders")
 
 
-def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int = ORDER_BUCKETS) -> None:
+def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int | None = None) -> None:
     """Store orders and order items bucketed alike on invoice number, items
     sorted by invoice and product within each bucket, so their join moves no
-    data and an invoice-and-product lookup reads one bucket."""
+    data and an invoice-and-product lookup reads one bucket.  Both tables
+    get the same bucket count, sized from the larger (items)."""
+    buckets = buckets or bucket_count(store.read("order_items"))
     for table, sort_cols in (("orders", ("invoiceno",)), ("order_items", ("invoiceno", "stockcode"))):
         rows = store.read(table)
         folder = f"{store.root}/{store.oltp}.db/{table}_copy"

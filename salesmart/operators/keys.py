@@ -3,8 +3,9 @@
 ``number_rows`` gives gap-free ids in a total order without a global
 single-partition window: rows are range-partitioned and sorted on the
 order, each partition's local positions are frozen in a written table,
-and each partition's offset comes from the per-partition counts (one row
-per partition, so the broadcast is bounded by the partition count).
+and each partition's offset comes from the per-partition counts: one row
+per partition, so the broadcast offsets table is bounded by the partition
+count, never by the data.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ def number_rows(
     folder because range bounds are sampled and may differ if recomputed.
     """
     spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
+    # One range per input split (or per shuffle partition, if more), so a
+    # range holds about as much data as a scan task reads.
+    n = num_partitions or max(shuffle_partitions(spark), df.rdd.getNumPartitions())
     columns = df.columns
     ordering = _ordering(order) + [F.col("_tie").asc()]
     positioned = (
@@ -57,21 +60,18 @@ def number_rows(
 
     part = F.shiftright(F.col("_pos"), _POSITION_BITS)
     # One row per range partition: bounded by the partition count, not the data.
-    counts = {
-        r["_part"]: r["_n"]
+    counts = sorted(
+        (r["_part"], r["_n"])
         for r in frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    }
+    )
     offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
+    for p, rows in counts:
+        offsets.append((p, running))
+        running += rows
+    table = spark.createDataFrame(offsets, "_part bigint, _offset bigint")
     local = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    if offsets:
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
-    else:
-        offset = F.lit(0).cast("bigint")
-    return frozen.select(
-        (F.lit(start).cast("bigint") + offset + local).cast(T.LongType()).alias(id_col),
+    return frozen.withColumn("_part", part).join(F.broadcast(table), "_part").select(
+        (F.lit(start).cast("bigint") + F.col("_offset") + local).cast(T.LongType()).alias(id_col),
         *columns,
     )
 

@@ -62,7 +62,7 @@ def cluster_by(df: DataFrame, columns: Sequence[str], num_files: int | None = No
     """Range-partition on ``columns`` and sort each partition, so every
     written file and row group covers a narrow range of the first column
     and min/max statistics let lookups skip the rest."""
-    n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = num_files or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), df.rdd.getNumPartitions())
     return df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in columns]).sortWithinPartitions(
         *columns
     )

@@ -19,7 +19,7 @@ from salesmart import jobs
 from salesmart.operators import checks, keys, layout
 from salesmart.plans import normalise, reports, star, transform
 from salesmart.plans.chain import Chain
-from salesmart.schemas import KEY_START, KEYED_SCHEMA, NOTEBOOK_KEY_START, RAW_SCHEMA
+from salesmart.schemas import KEY_START, KEYED_SCHEMA, RAW_SCHEMA
 from salesmart.sources import csv as csv_source
 from salesmart.sources import jdbc
 from salesmart.sources.tables import Store
