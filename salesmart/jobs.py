@@ -62,6 +62,32 @@ def run_extract(spark: SparkSession, store: Store, source: DataFrame) -> dict:
     }
 
 
+def run_extract_files(
+    spark: SparkSession,
+    store: Store,
+    csv_dir: str | None = None,
+    workbook_dir: str | None = None,
+    copies_dir: str | None = None,
+    refresh: bool = False,
+) -> dict:
+    """Extract from export files: CSV files under ``csv_dir``, or workbooks
+    under ``workbook_dir`` through a CSV copy under ``copies_dir`` that is
+    converted only when no complete copy exists (or ``refresh`` is set).
+    Files are always read with the declared schema."""
+    from salesmart.sources import csv as csv_source
+    from salesmart.sources import workbook
+
+    if workbook_dir is not None:
+        if copies_dir is None:
+            raise ValueError("workbooks need a folder for their CSV copies")
+        source = workbook.convert_if_missing(spark, workbook_dir, copies_dir, refresh=refresh)
+    elif csv_dir is not None:
+        source = csv_source.read_csv(spark, csv_dir)
+    else:
+        raise ValueError("no export files given")
+    return run_extract(spark, store, source)
+
+
 # -- transform -------------------------------------------------------------
 def run_transform(
     spark: SparkSession,
@@ -417,6 +443,12 @@ def cluster_orders(spark: SparkSession, store: Store, columns=("customerid", "in
     store.replace(spark.read.parquet(folder), "orders")
 
 
+def bucketed_items_with_orders(store: Store) -> DataFrame:
+    """Items with their order's time and customer, joined on the co-bucketed
+    tables: matching buckets meet directly, so neither side is exchanged."""
+    return star.join_items_orders(store.read("order_items"), store.read("orders"))
+
+
 def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int | None = None) -> None:
     """Store orders and order items bucketed alike on invoice number, items
     sorted by invoice and product within each bucket, so their join moves no

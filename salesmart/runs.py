@@ -483,7 +483,12 @@ def rerun_same_file(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     source = read_input(spark, data_dir, "invoice_lines")
     jobs.run_refresh(spark, store, source)
-    jobs.run_refresh(spark, store, source)
+    stages = jobs.run_refresh(spark, store, source)
+    loaded = next(s for s in stages if s["stage"] == "normalise")["summary"]
+    if loaded["status"] != "success" or loaded["insert_order_items"] == 0 or any(
+        loaded[f"insert_{t}"] for t in ("customers", "products", "orders")
+    ):
+        raise RuntimeError(f"the second load should add order items only: {loaded}")
     return reports.top_countries_by_revenue(store.read("fact_sales"), store.read("dim_customer"))
 
 
@@ -532,9 +537,15 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-bucket orders and items on invoice number, join them without an
+    exchange (every item has its order), and return the items read back."""
     store, _ = normalised_store(spark, data_dir)
     jobs.bucket_orders_and_items(spark, store)
-    return store.read("order_items")
+    items = store.read("order_items")
+    joined, total = jobs.bucketed_items_with_orders(store).count(), items.count()
+    if joined != total:
+        raise RuntimeError(f"{total - joined} items lack their order")
+    return items
 
 
 # -- sources, sinks and table operations ---------------------------------------

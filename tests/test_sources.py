@@ -106,3 +106,20 @@ def test_jdbc_round_trip_in_ranges(spark):
     back = jdbc.read_table_ranges(spark, url, "CUSTOMERS", "customerid", lo, hi + 1, 4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted((r[0], r[1]) for r in back.collect()) == rows
+
+
+def test_extract_from_workbooks_through_a_copy(spark, tmp_path):
+    from salesmart import jobs
+    from salesmart.sources.tables import Store
+
+    books = tmp_path / "books"
+    books.mkdir()
+    (books / "b.xlsx").write_bytes(_tiny_workbook())
+    store = Store(spark, prefix=f"wb{os.urandom(4).hex()}_")
+    copies = str(tmp_path / "copies")
+    first = jobs.run_extract_files(spark, store, workbook_dir=str(books), copies_dir=copies)
+    assert (first["row_count"], first["column_count"]) == (1, 8)
+    assert first["profile"]["CustomerID"] == ("double", 0)
+    (books / "c.xlsx").write_bytes(_tiny_workbook())
+    assert jobs.run_extract_files(spark, store, workbook_dir=str(books), copies_dir=copies)["row_count"] == 1
+    assert store.read(jobs.STAGING).count() == 1
