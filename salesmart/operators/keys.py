@@ -119,8 +119,11 @@ def first_per_key(
     values: Sequence[str],
     order_col: str = "transaction_id",
 ) -> DataFrame:
-    """For each ``keys`` group, ``values`` from its row with the lowest ``order_col``."""
-    picked = F.min_by(F.struct(*[F.col(v) for v in values]), F.col(order_col))
-    return df.groupBy(*keys).agg(picked.alias("_first")).select(
-        *keys, *[F.col("_first")[v].alias(v) for v in values]
-    )
+    """For each ``keys`` group, ``values`` from its row with the lowest ``order_col``.
+
+    ``order_col`` must be unique (a transaction id), so each value's
+    ``min_by`` picks from the same row.  Picking column by column, rather
+    than one struct, keeps fixed-width values (times, ids) in a hash
+    aggregate instead of a sort-based one.
+    """
+    return df.groupBy(*keys).agg(*[F.min_by(F.col(v), F.col(order_col)).alias(v) for v in values])
