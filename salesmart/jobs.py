@@ -341,7 +341,7 @@ def build_star(spark: SparkSession, store: Store, dated: bool = False) -> dict:
     })
     items = store.read("order_items")
     keys = ("invoiceno", "invoicedate") if dated else ("invoiceno",)
-    fact = star.fact_sales(items, orders, products, keys=keys)
+    fact = star.fact_sales(items, orders, products, keys=keys, product_rows=counts["dim_product"])
     counts["fact_sales"] = store.rebuild(fact, "fact_sales")
     check_keys(store, ("dim_customer", "dim_product", "dim_date", "fact_sales"))
     return counts

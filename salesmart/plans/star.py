@@ -40,7 +40,9 @@ def dim_date(orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(items: DataFrame, orders: DataFrame, products: DataFrame, keys=("invoiceno",)) -> DataFrame:
+def fact_sales(
+    items: DataFrame, orders: DataFrame, products: DataFrame, keys=("invoiceno",), product_rows: int | None = None
+) -> DataFrame:
     """One row per item that has an order and a product.
 
     ``keys`` is ``("invoiceno",)`` for the invoice-keyed orders, or
@@ -51,7 +53,12 @@ def fact_sales(items: DataFrame, orders: DataFrame, products: DataFrame, keys=("
     """
     keys = list(keys)
     with_order = items.join(orders.select(*keys, F.col("invoicedate").alias("_order_time"), "customerid"), keys)
-    priced = join_small(with_order, products.select("stockcode", F.col("unitprice").alias("_price")), ["stockcode"])
+    # A popular product can hold several percent of all lines, so this join
+    # must not shuffle on stock code: the catalogue is broadcast when its
+    # counted size allows, else adaptive execution splits skewed partitions.
+    priced = join_small(
+        with_order, products.select("stockcode", F.col("unitprice").alias("_price")), ["stockcode"], small_rows=product_rows
+    )
     return priced.select(
         "transaction_id",
         "invoiceno",
