@@ -98,17 +98,24 @@ def latest_per_key(
     """The whole newest row for each non-null ``key``.
 
     A null time counts as the newest; equal times go to the highest
-    ``tiebreak``.  Written as a ``max_by`` aggregate rather than a window
-    so it is combined map-side: a popular key is reduced in every task
-    before the shuffle instead of sending all its rows to one task.
+    ``tiebreak``.  The newest time per key comes from a hash aggregate
+    (combined map-side, so a popular key is reduced in every task); only
+    the rows at that time are then compared whole, so the sort-based pick
+    sees a handful of rows per key instead of every line.
     """
     columns = df.columns
-    rank = F.struct(F.col(time_col).isNull(), F.col(time_col), F.col(tiebreak))
+    time = F.col(time_col)
+    base = df.where(F.col(key).isNotNull())
+    latest = base.groupBy(key).agg(
+        F.max(time.isNull()).alias("_null_latest"), F.max(time).alias("_latest")
+    )
+    at_latest = base.join(latest, key).where(
+        F.when(F.col("_null_latest"), time.isNull()).otherwise(time == F.col("_latest"))
+    )
     row = F.struct(*[F.col(c) for c in columns])
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(row, rank).alias("_row"))
+        at_latest.groupBy(key)
+        .agg(F.max_by(row, F.col(tiebreak)).alias("_row"))
         .select(*[F.col("_row")[c].alias(c) for c in columns])
     )
 
