@@ -1,0 +1 @@
+"""Column expressions for ids, times and money."""

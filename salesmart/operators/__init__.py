@@ -1,0 +1 @@
+"""Keys, integrity checks, joins and table layouts."""

@@ -1,0 +1 @@
+"""DataFrame plans of the refresh, and their statements as SQL."""

@@ -1,0 +1 @@
+"""Export files and catalog tables: CSV, workbooks, JDBC and the store."""
