@@ -128,8 +128,9 @@ def first_per_key(
 ) -> DataFrame:
     """For each ``keys`` group, ``values`` from its row with the lowest ``order_col``.
 
-    ``order_col`` must be unique (a transaction id), so each value's
-    ``min_by`` picks from the same row.  Picking column by column, rather
+    ``order_col`` must be unique (a transaction id), or equal only on
+    identical rows (a rank in the keying order), so each value's ``min_by``
+    picks from the same row or an identical one.  Picking column by column, rather
     than one struct, keeps fixed-width values (times, ids) in a hash
     aggregate instead of a sort-based one.
     """

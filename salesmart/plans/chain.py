@@ -92,11 +92,40 @@ class Chain:
     def dim_date_dated(self) -> DataFrame:
         return star.dim_date(self.orders_by_time)
 
+    # -- the same tables without ids, for results that hold no id ------------
+    # Winners by lowest or highest id are winners by rank in the keying
+    # order, so these skip the numbering shuffle and its write.
+    @cached_property
+    def ranked_clean(self) -> DataFrame:
+        return transform.ranked_sales(self.staged)
+
+    @cached_property
+    def sales_customers(self) -> DataFrame:
+        return normalise.customers_batch(self.ranked_clean, transform.RANK)
+
+    @cached_property
+    def sales_products(self) -> DataFrame:
+        return normalise.products_batch(self.ranked_clean, transform.RANK)
+
+    @cached_property
+    def sales_orders(self) -> DataFrame:
+        return normalise.orders_batch(self.ranked_clean, transform.RANK)
+
+    @cached_property
+    def sales_fact(self) -> DataFrame:
+        """The sales fact without transaction ids."""
+        items = self.ranked_clean.select("invoiceno", "stockcode", "quantity")
+        return star.fact_sales(items, self.sales_orders, self.sales_products)
+
+    @cached_property
+    def sales_dim_date(self) -> DataFrame:
+        return star.dim_date(self.sales_orders)
+
     def top_countries_by_revenue(self, k: int = 5) -> DataFrame:
-        return reports.top_countries_by_revenue(self.fact_sales, self.dim_customer, k)
+        return reports.top_countries_by_revenue(self.sales_fact, self.sales_customers, k)
 
     def top_products_by_revenue(self, k: int = 5) -> DataFrame:
-        return reports.top_products_by_revenue(self.fact_sales, self.dim_product, k)
+        return reports.top_products_by_revenue(self.sales_fact, self.sales_products, k)
 
     def monthly_revenue_trend(self) -> DataFrame:
-        return reports.monthly_revenue_trend(self.fact_sales, self.dim_date)
+        return reports.monthly_revenue_trend(self.sales_fact, self.sales_dim_date)

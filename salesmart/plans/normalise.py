@@ -18,28 +18,29 @@ from salesmart.plans.transform import nonzero_quantity
 from salesmart.schemas import ORDER_PERIODS
 
 
-def customers_batch(clean: DataFrame) -> DataFrame:
+def customers_batch(clean: DataFrame, order_col: str = "transaction_id") -> DataFrame:
     """One row per non-null customer; the country of its first line wins."""
-    return first_per_key(clean.where(F.col("customerid").isNotNull()), ["customerid"], ["country"])
+    return first_per_key(clean.where(F.col("customerid").isNotNull()), ["customerid"], ["country"], order_col)
 
 
-def products_batch(clean: DataFrame) -> DataFrame:
+def products_batch(clean: DataFrame, order_col: str = "transaction_id") -> DataFrame:
     """One row per non-null stock code with its latest description and price.
 
     The latest line is the one with the newest invoice time (a null time
     counts as newest), ties going to the highest transaction id.
     """
     latest = latest_per_key(
-        clean.select("transaction_id", "stockcode", "description", "unitprice", "invoicedate"),
+        clean.select(order_col, "stockcode", "description", "unitprice", "invoicedate"),
         "stockcode",
         "invoicedate",
+        order_col,
     )
     return latest.select("stockcode", "description", "unitprice")
 
 
-def orders_batch(clean: DataFrame) -> DataFrame:
+def orders_batch(clean: DataFrame, order_col: str = "transaction_id") -> DataFrame:
     """One row per invoice with the time and customer of its first line."""
-    return first_per_key(clean, ["invoiceno"], ["invoicedate", "customerid"])
+    return first_per_key(clean, ["invoiceno"], ["invoicedate", "customerid"], order_col)
 
 
 def order_items_batch(clean: DataFrame) -> DataFrame:
@@ -65,13 +66,13 @@ def order_items_dated_batch(clean: DataFrame) -> DataFrame:
     )
 
 
-def customers_with_two_countries(clean: DataFrame) -> DataFrame:
+def customers_with_two_countries(clean: DataFrame, order_col: str = "transaction_id") -> DataFrame:
     """Customers whose clean lines show more than one country (null counts
     as a value), with the country the customer load keeps."""
     grouped = clean.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
         F.max(F.col("country").isNull().cast("int")).alias("_has_null"),
         F.count_distinct("country").alias("_n_values"),
-        F.min_by("country", "transaction_id").alias("kept_country"),
+        F.min_by("country", order_col).alias("kept_country"),
     )
     countries = F.col("_n_values") + F.col("_has_null")
     return grouped.where(countries > 1).select(
@@ -79,7 +80,7 @@ def customers_with_two_countries(clean: DataFrame) -> DataFrame:
     )
 
 
-def products_with_conflicting_latest(clean: DataFrame) -> DataFrame:
+def products_with_conflicting_latest(clean: DataFrame, order_col: str = "transaction_id") -> DataFrame:
     """Stock codes whose lines at the latest time disagree on description or
     price, with the values the product load keeps.
 
@@ -87,7 +88,7 @@ def products_with_conflicting_latest(clean: DataFrame) -> DataFrame:
     disagreement among the lines at that time.
     """
     base = clean.where(F.col("stockcode").isNotNull()).select(
-        "transaction_id", "stockcode", "description", "unitprice", "invoicedate"
+        order_col, "stockcode", "description", "unitprice", "invoicedate"
     )
     latest = base.groupBy("stockcode").agg(
         F.max(F.col("invoicedate").isNull()).alias("_null_latest"),
@@ -102,7 +103,7 @@ def products_with_conflicting_latest(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_at_latest"),
         (F.count_distinct("description") + F.max(F.col("description").isNull().cast("int"))).alias("_d"),
         (F.count_distinct("unitprice") + F.max(F.col("unitprice").isNull().cast("int"))).alias("_p"),
-        F.max_by(F.struct("description", "unitprice"), "transaction_id").alias("_kept"),
+        F.max_by(F.struct("description", "unitprice"), order_col).alias("_kept"),
     )
     return grouped.where((F.col("_d") > 1) | (F.col("_p") > 1)).select(
         "stockcode",

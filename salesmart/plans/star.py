@@ -47,7 +47,8 @@ def fact_sales(
 
     ``keys`` is ``("invoiceno",)`` for the invoice-keyed orders, or
     ``("invoiceno", "invoicedate")`` for the dated items and the orders
-    keyed by invoice and time.  Items and orders are both large and join by
+    keyed by invoice and time.  Items without ids (ranked lines, for
+    reports) give a fact without ids.  Items and orders are both large and join by
     shuffle (or without one when co-bucketed); the product table is small
     and joins by a size-checked broadcast.
     """
@@ -59,8 +60,9 @@ def fact_sales(
     priced = join_small(
         with_order, products.select("stockcode", F.col("unitprice").alias("_price")), ["stockcode"], small_rows=product_rows
     )
+    ids = ["transaction_id"] if "transaction_id" in items.columns else []
     return priced.select(
-        "transaction_id",
+        *ids,
         "invoiceno",
         timestamp_to_date("_order_time").alias("date_id"),
         "customerid",

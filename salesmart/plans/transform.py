@@ -72,6 +72,28 @@ def cast_lines(staged: DataFrame) -> DataFrame:
     return lowered.select(*KEYED_COLUMNS[1:])
 
 
+RANK = "_rank"
+
+
+def key_rank() -> Column:
+    """A line's place in the keying order as one comparable value: each
+    ordering column as (is null, value), so nulls sort last as the ids do.
+
+    The lowest id of a group is the lowest rank, so jobs that only need a
+    group's first or last line, not the ids themselves, can rank lines
+    without numbering them.  Lines equal in rank are identical.
+    """
+    parts = []
+    for c in KEY_ORDER:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
+def ranked_sales(staged: DataFrame) -> DataFrame:
+    """Clean sales without ids, carrying their rank in the keying order."""
+    return valid_sales(cast_lines(staged)).withColumn(RANK, key_rank())
+
+
 def key_lines(staged: DataFrame, start: int = KEY_START, num_partitions: int | None = None) -> DataFrame:
     """Keyed lines: every line with a customer, numbered gap-free from
     ``start`` in time order, before the sale and return split."""

@@ -181,20 +181,20 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    times = _chain(spark, data_dir).orders.select("invoicedate").distinct()
+    times = _chain(spark, data_dir).sales_orders.select("invoicedate").distinct()
     return times.select("invoicedate", F.to_date("invoicedate").alias("date_id"))
 
 
 def extract_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.functions.scalars import date_parts
 
-    times = _chain(spark, data_dir).orders.select("invoicedate").distinct()
+    times = _chain(spark, data_dir).sales_orders.select("invoicedate").distinct()
     parts = date_parts("invoicedate")
     return times.select("invoicedate", *[parts[p].alias(p) for p in ("year", "month", "quarter")])
 
 
 def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).dim_date.select("date_id", "day_of_week")
+    return _chain(spark, data_dir).sales_dim_date.select("date_id", "day_of_week")
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,12 +203,12 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_customer(_chain(spark, data_dir).fact_sales)
+    return reports.revenue_by_customer(_chain(spark, data_dir).sales_fact)
 
 
 # -- integrity checks -------------------------------------------------------
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    headers = normalise.order_headers(_chain(spark, data_dir).clean)
+    headers = normalise.order_headers(_chain(spark, data_dir).ranked_clean)
     return checks.check_primary_key(headers, ["invoiceno"]).select("invoiceno", F.col("n_rows").cast("bigint"))
 
 
@@ -257,15 +257,15 @@ def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalise.order_headers(_chain(spark, data_dir).clean)
+    return normalise.order_headers(_chain(spark, data_dir).ranked_clean)
 
 
 def customers_with_two_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalise.customers_with_two_countries(_chain(spark, data_dir).clean)
+    return normalise.customers_with_two_countries(_chain(spark, data_dir).ranked_clean, transform.RANK)
 
 
 def products_with_conflicting_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalise.products_with_conflicting_latest(_chain(spark, data_dir).clean)
+    return normalise.products_with_conflicting_latest(_chain(spark, data_dir).ranked_clean, transform.RANK)
 
 
 def merge_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,25 +336,25 @@ def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.grouped_sum(_chain(spark, data_dir).fact_sales, "stockcode")
+    return reports.grouped_sum(_chain(spark, data_dir).sales_fact, "stockcode")
 
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
-    return reports.count_distinct_orders(c.fact_sales, c.dim_customer)
+    return reports.count_distinct_orders(c.sales_fact, c.sales_customers)
 
 
 def approx_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
-    return reports.approx_orders_by_country(c.fact_sales, c.dim_customer)
+    return reports.approx_orders_by_country(c.sales_fact, c.sales_customers)
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_codes_by_revenue(_chain(spark, data_dir).fact_sales, 5)
+    return reports.top_codes_by_revenue(_chain(spark, data_dir).sales_fact, 5)
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sort_dates(_chain(spark, data_dir).dim_date)
+    return reports.sort_dates(_chain(spark, data_dir).sales_dim_date)
 
 
 def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -653,4 +653,4 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
-    return reports.revenue_by_country_month(c.fact_sales, c.dim_customer, c.dim_date)
+    return reports.revenue_by_country_month(c.sales_fact, c.sales_customers, c.sales_dim_date)
