@@ -132,13 +132,14 @@ def _signer(shingle_words: int, bands: int, band_rows: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
+                    part.column("text_hash"),
                     pa.array(_fingerprint(elements, counts, row, n, 1)),
                     pa.array(_fingerprint(elements, counts, row, n, 2)),
                     pa.array(size),
                     pa.ListArray.from_arrays(np.arange(0, (n + 1) * bands, bands, dtype=np.int32), pa.array(keys.reshape(-1))),
                     pack(words.astype(np.uint32), word_row, n),
                 ],
-                names=["id", "f1", "f2", "size", "keys", "words"],
+                names=["id", "text_hash", "f1", "f2", "size", "keys", "words"],
             )
 
     return sign
@@ -179,7 +180,8 @@ def near_duplicate_groups(
     band_rows: int = BAND_ROWS,
 ) -> DataFrame:
     """One row per row of ``docs``: its id, ``group_id`` (the smallest id of
-    its group), ``group_size`` (rows) and ``kept`` (it is that smallest one).
+    its group), ``group_size`` (rows), ``kept`` (it is that smallest one) and
+    ``text_hash`` (xxHash of the text).
 
     Groups are the connected components of all links at ``similarity`` or
     more.  A text of fewer than ``shingle_words`` words is one shingle of all
@@ -194,12 +196,14 @@ def near_duplicate_groups(
     near copies of one text costs one check per copy.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")
+    )
     with scratch(spark, "near-dedup") as work:
         signed = work.keep(
             source.mapInArrow(
                 _signer(shingle_words, bands, band_rows),
-                "id long, f1 long, f2 long, size long, keys array<long>, words binary",
+                "id long, text_hash long, f1 long, f2 long, size long, keys array<long>, words binary",
             ).withColumn("row", F.monotonically_increasing_id())
         )
         filled = signed.where("size > 0")
@@ -237,18 +241,30 @@ def near_duplicate_groups(
         groups = member.groupBy("component").agg(F.min("least").alias("group_id"), F.sum("rows").alias("group_size"))
         named = member.join(groups, "component").select("f1", "f2", "group_id", "group_size")
         return (
-            signed.select("id", "size", "f1", "f2")
+            signed.select("id", "text_hash", "size", "f1", "f2")
             .join(named, ["f1", "f2"], "left")
             .select(
                 F.col("id").alias(id_column),
                 F.when(F.col("size") > 0, F.col("group_id")).otherwise(F.col("id")).alias("group_id"),
                 F.when(F.col("size") > 0, F.col("group_size")).otherwise(F.lit(1)).cast("long").alias("group_size"),
                 _is_kept().alias("kept"),
+                "text_hash",
             )
             .checkpoint()
         )
 
 
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: object) -> DataFrame:
+    """The rows of ``docs`` without those that are not ``kept``, with all their
+    columns; of rows that repeat both id and text one stays."""
+    groups = near_duplicate_groups(docs, id_column, text_column, **options)
+    dropped = groups.where("not kept").select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = docs[id_column].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_column]) == F.col("_hash"))
+    kept = docs.join(dropped, same, "left_anti")
+    repeated = groups.where("kept").groupBy(id_column, "text_hash").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([id_column, text_column])
+
+
 def _is_kept() -> Column:
     return (F.col("size") == 0) | F.col("id").eqNullSafe(F.col("group_id"))
 
