@@ -26,8 +26,8 @@ from salesmart.llm.words import steps
 STEP_CHARS = 1 << 20
 #: Stretches of text without white space, and words of these, whose encoding
 #: a worker remembers (about 300 bytes each).
-REMEMBERED_CHUNKS = 400_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_CHUNKS = 250_000
+REMEMBERED_WORDS = 200_000
 
 _NEVER = 1 << 40
 _SPACE = regex.compile(r"\s")
@@ -253,6 +253,9 @@ def encode_texts(docs: DataFrame, spec: str, text_column: str = "text", id_colum
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=["id", "ids", "decoded"]
             )
+        # The worker may serve other jobs next, which need the memory.
+        tokenizer.known.clear()
+        tokenizer.words.clear()
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import steps
 
 #: Text that one table holds before its bucket is split.
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 48 << 20
 #: A bucket is split by this many bits of the key at a time.
 FANOUT_BITS = 4
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one step of array work covers; a longer text is one step.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 #: Words are runs of bytes other than blank, tab, line feed, VT, FF and CR.
 NOT_SPACE = np.ones(256, bool)
