@@ -194,7 +194,7 @@ def score_quality(docs: DataFrame, scorer: Scorer, id_column: str = "doc_id", te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in steps(batches, "text"):
             found, _ = measures(data, offsets)
-            quality = np.where(np.diff(offsets) > 0, scorer.score(features(data, offsets, found)), 0.0)
+            quality = np.where(np.diff(offsets) > 0, scorer.score(features(data, offsets, found)), 0.0).astype(np.float64)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(quality)], names=["id", "quality"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, embedding_dedup, exact_dedup, language, mixing, near_dedup
+from salesmart.llm import bpe, embedding_dedup, exact_dedup, language, licenses, mixing, near_dedup, passages, privacy, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +57,32 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from heuristics alone."""
+    docs = _table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.train_quality_scorer(docs))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of fifty words or more that documents share."""
+    return passages.shared_passages(_table(spark, data_dir, "documents"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document.  The counts and
+    the checksum are of the strict spans alone."""
+    found = privacy.personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [privacy.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select(
+        "doc.doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans")
+    )
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.95 or more."""
     return embedding_dedup.vector_links(_table(spark, data_dir, "embeddings"))
