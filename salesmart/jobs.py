@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import checks
-from salesmart.operators.keys import next_key
+from salesmart.operators.keys import estimated_bytes, next_key
 from salesmart.plans import normalise, reports, star, transform
 from salesmart.schemas import (
     CUSTOMERS_SCHEMA,
@@ -112,13 +111,12 @@ def run_transform(
 
     start = next_key(store.read_if_exists(CLEAN), default=key_start) if continue_keys else key_start
 
+    # Rejected rows are appended only once keying has succeeded, so a failed
+    # attempt leaves none behind.
+    keyed = transform.key_lines(staged, start)
     rejected_obs = Observation()
     rejected = transform.rejected_rows(staged).observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
     write_rejected = store.replace if rejected_mode == "replace" else store.append
-    keyed = run_concurrently({
-        "rejected": lambda: write_rejected(rejected, REJECTED),
-        "keyed": lambda: transform.key_lines(staged, start),
-    })["keyed"]
     keyed_obs = Observation()
     observed = keyed.observe(
         keyed_obs,
@@ -129,6 +127,7 @@ def run_transform(
     run_concurrently({
         "clean": lambda: store.replace(transform.valid_sales(observed), CLEAN),
         "returns": lambda: store.replace(transform.sales_returns(keyed), RETURNS),
+        "rejected": lambda: write_rejected(rejected, REJECTED),
     })
     counts = keyed_obs.get
     clean, returns = int(counts["clean"]), int(counts["returns"])
@@ -358,7 +357,7 @@ def run_reports(spark: SparkSession, store: Store, sizes: dict[str, int] | None
             if show:
                 log.info("%s:\n%s", name, "\n".join(str(r) for r in rows))
             return {"report": name, "rows": len(rows), "failed": False, "result": rows}
-        except PySparkException as err:
+        except Exception as err:  # whatever a report fails with, the others still run
             log.error("report %s failed: %s", name, err)
             return {"report": name, "rows": 0, "failed": True, "result": []}
 
@@ -418,29 +417,30 @@ def run_refresh(
 
 # -- layouts ---------------------------------------------------------------
 ORDER_BUCKETS = 16
+# Spark refuses more than 100,000 buckets; this is the power of two below.
+MAX_BUCKETS = 1 << 16
+# Data of one bucket, by the planner's estimate.
+BUCKET_BYTES = 256 << 20
 
 
 def bucket_count(df: DataFrame, minimum: int = ORDER_BUCKETS) -> int:
-    """Buckets for a table: a power of two at least its scan split count,
-    so a bucket holds about one split's worth of rows as the table grows."""
-    n = max(minimum, df.rdd.getNumPartitions())
-    return 1 << (n - 1).bit_length()
+    """Buckets for a table: a power of two that follows its size, within
+    Spark's limit."""
+    n = max(minimum, -(-estimated_bytes(df) // BUCKET_BYTES))
+    return min(1 << (n - 1).bit_length(), MAX_BUCKETS)
 
 
-def cluster_orders(spark: SparkSession, store: Store, columns=("customerid", "invoicedate")) -> None:
-    """Rewrite the orders table range-clustered on customer, then time, with
-    a Bloom filter on the customer column, so a lookup of one customer or
-    of a time range skips most files and row groups.  Rows do not change."""
+def cluster_orders(spark: SparkSession, store: Store, columns=("invoicedate", "customerid")) -> None:
+    """Rewrite the orders table range-clustered on time, with a Bloom filter
+    on the customer column: a time range skips files by their statistics, one
+    customer skips row groups by the filter.  Rows do not change."""
     from salesmart.operators.layout import cluster_by
 
     orders = store.read("orders")
     folder = f"{store.root}/{store.oltp}.db/orders_clustered"
-    clustered = cluster_by(orders, list(columns))
-    (clustered.write.mode("overwrite")
-        .option("parquet.bloom.filter.enabled#customerid", "true")
-        .option("parquet.block.size", str(8 * 1024 * 1024))
-        .parquet(folder))
-    store.replace(spark.read.parquet(folder), "orders")
+    orders.write.mode("overwrite").parquet(folder)
+    options = {"parquet.bloom.filter.enabled#customerid": "true", "parquet.block.size": str(8 * 1024 * 1024)}
+    store.replace(cluster_by(spark.read.parquet(folder), list(columns)), "orders", options=options)
 
 
 def bucketed_items_with_orders(store: Store) -> DataFrame:
@@ -460,7 +460,8 @@ def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int | No
         folder = f"{store.root}/{store.oltp}.db/{table}_copy"
         rows.write.mode("overwrite").parquet(folder)
         store.drop(table)
-        (spark.read.parquet(folder).write.format("parquet")
+        # Each bucket is written by one task.
+        (spark.read.parquet(folder).repartition(buckets, "invoiceno").write.format("parquet")
             .bucketBy(buckets, "invoiceno").sortBy(*sort_cols)
             .saveAsTable(store.name(table)))
 
@@ -469,13 +470,15 @@ def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int | No
 def load_orders_by_period(spark: SparkSession, store: Store, periods=None) -> int:
     """Drop orders and items, then rebuild orders with one row per invoice
     and time, stored split by period.  A time outside every period fails
-    the write, so nothing is stored."""
+    before anything is dropped."""
     from salesmart.schemas import ORDER_PERIODS
 
     batch = normalise.orders_by_time_batch(store.read(CLEAN), periods or ORDER_PERIODS)
+    folder = fresh_folder(spark, "orders-by-period")
+    batch.select(*ORDERS_PERIOD_SCHEMA.fieldNames()).write.parquet(folder)
     store.drop("order_items")
     store.drop("orders")
-    return store.rebuild(batch.select(*ORDERS_PERIOD_SCHEMA.fieldNames()), "orders", partition_by=["period"])
+    return store.rebuild(spark.read.parquet(folder), "orders", partition_by=["period"])
 
 
 def load_dated_items(spark: SparkSession, store: Store) -> int:
@@ -507,6 +510,11 @@ def run_notebook_refresh(spark: SparkSession, store: Store, source: DataFrame, s
     ensure_normalised_tables(store)
     clean = store.read(CLEAN)
     batches = normalised_batches(clean)
+    checks.raise_on_violations({
+        "len_country": batches["customers"].where(F.char_length("country") > MAX_COUNTRY_LENGTH).count(),
+        "len_stockcode": batches["products"].where(F.char_length("stockcode") > MAX_CODE_LENGTH).count(),
+        "ck_unitprice": batches["products"].where(F.col("unitprice") < 0).count(),
+    })
     inserted = {
         "customers": store.insert_if_absent(batches["customers"], "customers", KEYS["customers"]),
         "products": store.insert_if_absent(batches["products"], "products", KEYS["products"]),

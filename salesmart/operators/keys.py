@@ -20,12 +20,21 @@ from salesmart.session import fresh_folder, shuffle_partitions
 
 # monotonically_increasing_id puts the partition index above bit 33.
 _POSITION_BITS = 33
+# Data that one range of the numbering holds, by the planner's estimate.
+RANGE_BYTES = 1 << 30
 
 
 def _ordering(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate, from file sizes; it starts no job.  An
+    input of unknown size counts as empty."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < 1 << 60 else 0
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -42,9 +51,7 @@ def number_rows(
     folder because range bounds are sampled and may differ if recomputed.
     """
     spark = df.sparkSession
-    # One range per input split (or per shuffle partition, if more), so a
-    # range holds about as much data as a scan task reads.
-    n = num_partitions or max(shuffle_partitions(spark), df.rdd.getNumPartitions())
+    n = num_partitions or max(shuffle_partitions(spark), -(-estimated_bytes(df) // RANGE_BYTES))
     columns = df.columns
     ordering = _ordering(order) + [F.col("_tie").asc()]
     positioned = (
@@ -98,26 +105,12 @@ def latest_per_key(
     """The whole newest row for each non-null ``key``.
 
     A null time counts as the newest; equal times go to the highest
-    ``tiebreak``.  The newest time per key comes from a hash aggregate
-    (combined map-side, so a popular key is reduced in every task); only
-    the rows at that time are then compared whole, so the sort-based pick
-    sees a handful of rows per key instead of every line.
+    ``tiebreak``.  One aggregate finds it, combined before the shuffle, so a
+    popular key moves one row per task.
     """
-    columns = df.columns
     time = F.col(time_col)
-    base = df.where(F.col(key).isNotNull())
-    latest = base.groupBy(key).agg(
-        F.max(time.isNull()).alias("_null_latest"), F.max(time).alias("_latest")
-    )
-    at_latest = base.join(latest, key).where(
-        F.when(F.col("_null_latest"), time.isNull()).otherwise(time == F.col("_latest"))
-    )
-    row = F.struct(*[F.col(c) for c in columns])
-    return (
-        at_latest.groupBy(key)
-        .agg(F.max_by(row, F.col(tiebreak)).alias("_row"))
-        .select(*[F.col("_row")[c].alias(c) for c in columns])
-    )
+    newest = F.max_by(F.struct(*df.columns), F.struct(time.isNull(), time, F.col(tiebreak)))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(newest.alias("_row")).select("_row.*")
 
 
 def first_per_key(

@@ -8,7 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.keys import estimated_bytes
 from salesmart.schemas import ORDER_PERIODS
+from salesmart.session import shuffle_partitions
+
+# Data of one clustered file, by the planner's estimate.
+FILE_BYTES = 256 << 20
 
 
 def _ts(text: str) -> Column:
@@ -62,7 +67,7 @@ def cluster_by(df: DataFrame, columns: Sequence[str], num_files: int | None = No
     """Range-partition on ``columns`` and sort each partition, so every
     written file and row group covers a narrow range of the first column
     and min/max statistics let lookups skip the rest."""
-    n = num_files or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), df.rdd.getNumPartitions())
+    n = num_files or max(shuffle_partitions(df.sparkSession), -(-estimated_bytes(df) // FILE_BYTES))
     return df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in columns]).sortWithinPartitions(
         *columns
     )

@@ -84,30 +84,22 @@ def products_with_conflicting_latest(clean: DataFrame, order_col: str = "transac
     """Stock codes whose lines at the latest time disagree on description or
     price, with the values the product load keeps.
 
-    Two map-side-combined aggregates: the latest time per code, then the
-    disagreement among the lines at that time.
+    Lines are first reduced to one row per code and time, then to the latest
+    time per code; both aggregates combine before their shuffle.
     """
-    base = clean.where(F.col("stockcode").isNotNull()).select(
-        order_col, "stockcode", "description", "unitprice", "invoicedate"
-    )
-    latest = base.groupBy("stockcode").agg(
-        F.max(F.col("invoicedate").isNull()).alias("_null_latest"),
-        F.max("invoicedate").alias("_latest"),
-    )
-    at_latest = base.join(latest, "stockcode").where(
-        F.when(F.col("_null_latest"), F.col("invoicedate").isNull()).otherwise(
-            F.col("invoicedate") == F.col("_latest")
-        )
-    )
-    grouped = at_latest.groupBy("stockcode").agg(
+    time = F.col("invoicedate")
+    differs = lambda c: (F.min(c) != F.max(c)) | (F.max(F.col(c).isNull()) & F.max(F.col(c).isNotNull()))
+    by_time = clean.where(F.col("stockcode").isNotNull()).groupBy("stockcode", "invoicedate").agg(
         F.count(F.lit(1)).alias("rows_at_latest"),
-        (F.count_distinct("description") + F.max(F.col("description").isNull().cast("int"))).alias("_d"),
-        (F.count_distinct("unitprice") + F.max(F.col("unitprice").isNull().cast("int"))).alias("_p"),
+        (F.coalesce(differs("description"), F.lit(False)) | F.coalesce(differs("unitprice"), F.lit(False))).alias("_differs"),
         F.max_by(F.struct("description", "unitprice"), order_col).alias("_kept"),
     )
-    return grouped.where((F.col("_d") > 1) | (F.col("_p") > 1)).select(
+    latest = by_time.groupBy("stockcode").agg(
+        F.max_by(F.struct("rows_at_latest", "_differs", "_kept"), F.struct(time.isNull(), time)).alias("_latest")
+    )
+    return latest.where("_latest._differs").select(
         "stockcode",
-        "rows_at_latest",
-        F.col("_kept.description").alias("kept_description"),
-        F.col("_kept.unitprice").alias("kept_unitprice"),
+        F.col("_latest.rows_at_latest").alias("rows_at_latest"),
+        F.col("_latest._kept.description").alias("kept_description"),
+        F.col("_latest._kept.unitprice").alias("kept_unitprice"),
     )

@@ -70,21 +70,7 @@ def chain(source: str = "invoice_lines", start: str = "5000", p: str = "", with_
 {p}dim_date AS (
   SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
          CAST(quarter(date_id) AS INTEGER) AS quarter, rpad(dayname(date_id), 9, ' ') AS day_of_week
-  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM {p}orders)),
-{p}fact_sales AS (
-  SELECT oi.transaction_id, oi.invoiceno, CAST(o.invoicedate AS DATE) AS date_id, o.customerid,
-         oi.stockcode, oi.quantity, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
-  FROM {p}order_items oi JOIN {p}orders o ON oi.invoiceno = o.invoiceno
-  JOIN {p}products p ON oi.stockcode = p.stockcode),
-{p}fact_sales_dated AS (
-  SELECT oi.transaction_id, oi.invoiceno, CAST(o.invoicedate AS DATE) AS date_id, o.customerid,
-         oi.stockcode, oi.quantity, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
-  FROM {p}order_items_dated oi JOIN {p}orders_by_time o
-    ON oi.invoiceno = o.invoiceno AND oi.invoicedate = o.invoicedate
-  JOIN {p}products p ON oi.stockcode = p.stockcode),
-{p}dim_date_dated AS (
-  SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month
-  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM {p}orders_by_time))
+  FROM (SELECT DISTINCT CAST(invoicedate AS DATE) AS date_id FROM {p}orders))
 """
 
 
@@ -93,31 +79,6 @@ CHAIN = chain()
 _RAW = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
 _KEYED = "transaction_id, invoiceno, stockcode, description, quantity, invoicedate, unitprice, customerid, country"
 
-TOP_COUNTRIES_BY_REVENUE_SQL = CHAIN + """
-SELECT c.country, CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS total_revenue,
-       CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS total_orders
-FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid
-GROUP BY c.country
-ORDER BY total_revenue DESC, c.country ASC NULLS LAST
-LIMIT 5"""
-
-TOP_PRODUCTS_BY_REVENUE_SQL = CHAIN + """
-SELECT p.description, CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
-       CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS total_revenue
-FROM fact_sales f JOIN dim_product p ON f.stockcode = p.stockcode
-GROUP BY p.description
-ORDER BY total_revenue DESC, p.description ASC NULLS LAST
-LIMIT 5"""
-
-MONTHLY_REVENUE_TREND_SQL = CHAIN + """
-SELECT d.year, d.month, CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS monthly_revenue
-FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
-GROUP BY d.year, d.month ORDER BY d.year, d.month"""
-
-MONTHLY_REVENUE_TREND_DATED_SQL = CHAIN + """
-SELECT d.year, d.month, CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS monthly_revenue
-FROM fact_sales_dated f JOIN dim_date_dated d ON f.date_id = d.date_id
-GROUP BY d.year, d.month ORDER BY d.year, d.month"""
 
 KEYED_ROWS_SQL = CHAIN + f"SELECT {_KEYED} FROM keyed"
 CLEAN_ROWS_SQL = CHAIN + f"SELECT {_KEYED} FROM clean"
@@ -165,12 +126,6 @@ SORTED_DATES_SQL = CHAIN + (
     "SELECT date_id, year, month, quarter, day_of_week FROM dim_date "
     "ORDER BY year NULLS LAST, month NULLS LAST, date_id NULLS LAST"
 )
-FACT_SALES_SQL = CHAIN + (
-    "SELECT transaction_id, invoiceno, date_id, customerid, stockcode, quantity, revenue FROM fact_sales"
-)
-NOTEBOOK_FACT_SQL = chain(start="1000") + (
-    "SELECT transaction_id, invoiceno, date_id, customerid, stockcode, quantity, revenue FROM fact_sales_dated"
-)
 
 DISTINCT_ORDER_HEADERS_SQL = CHAIN + "SELECT DISTINCT invoiceno, invoicedate, customerid FROM clean"
 
@@ -239,32 +194,12 @@ JOIN_ITEMS_PRODUCTS_SQL = CHAIN + """
 SELECT oi.transaction_id, oi.invoiceno, oi.stockcode, oi.quantity, p.description, p.unitprice
 FROM order_items oi JOIN products p ON oi.stockcode = p.stockcode"""
 
-JOIN_FACT_DIMENSION_SQL = CHAIN + """
-SELECT f.transaction_id, f.invoiceno, f.customerid, f.stockcode, f.quantity, f.revenue, c.country
-FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid"""
 
 LINE_REVENUE_SQL = CHAIN + """
 SELECT oi.transaction_id, oi.quantity, p.unitprice,
        CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
 FROM order_items oi JOIN products p ON oi.stockcode = p.stockcode"""
 
-GROUPED_SUM_SQL = CHAIN + """
-SELECT stockcode, CAST(sum(quantity) AS BIGINT) AS total_units,
-       CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue
-FROM fact_sales GROUP BY stockcode"""
-
-COUNT_DISTINCT_SQL = CHAIN + """
-SELECT c.country, CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS orders
-FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid GROUP BY c.country"""
-
-ROUND_MONEY_SQL = CHAIN + """
-SELECT customerid, CAST(round(sum(revenue), 2) AS DECIMAL(38,2)) AS revenue
-FROM fact_sales GROUP BY customerid"""
-
-TOP_K_SQL = CHAIN + """
-SELECT stockcode, CAST(round(sum(revenue), 2) AS DECIMAL(38,2)) AS total_revenue
-FROM fact_sales GROUP BY stockcode
-ORDER BY total_revenue DESC, stockcode ASC NULLS LAST LIMIT 5"""
 
 ROW_COUNT_SQL = """
 SELECT 'invoice_lines' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM invoice_lines
@@ -326,56 +261,7 @@ JDBC_ROUNDTRIP_SQL = "SELECT customerid, country FROM known_customers"
 REBUILD_TABLE_SQL = LOAD_PRODUCTS_SQL
 
 # -- stage summaries ------------------------------------------------------------
-_COUNTS = """
-, counts AS (
-  SELECT (SELECT count(*) FROM invoice_lines) AS staged,
-         (SELECT count(*) FROM invoice_lines WHERE CustomerID IS NULL OR isnan(CustomerID)) AS rejected,
-         (SELECT count(*) FROM keyed) AS keyed,
-         (SELECT count(*) FROM clean) AS n_clean,
-         (SELECT count(*) FROM returns) AS n_returns,
-         (SELECT count(*) FROM customers) AS n_customers,
-         (SELECT count(*) FROM products) AS n_products,
-         (SELECT count(*) FROM orders) AS n_orders,
-         (SELECT count(*) FROM dim_date) AS n_dates,
-         (SELECT count(*) FROM fact_sales) AS n_fact,
-         (SELECT least(5, count(DISTINCT c.country) + max(CASE WHEN c.country IS NULL THEN 1 ELSE 0 END))
-            FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid) AS n_top_countries,
-         (SELECT least(5, count(DISTINCT p.description) + max(CASE WHEN p.description IS NULL THEN 1 ELSE 0 END))
-            FROM fact_sales f JOIN dim_product p ON f.stockcode = p.stockcode) AS n_top_products,
-         (SELECT count(DISTINCT (d.year, d.month)) FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id) AS n_months
-)"""
 
-RUN_TRANSFORM_SQL = CHAIN + _COUNTS + """
-SELECT 'success' AS status, CAST(n_clean AS BIGINT) AS valid_transactions, CAST(n_returns AS BIGINT) AS returns,
-       CAST(n_clean + n_returns AS BIGINT) AS total_processed, CAST(rejected AS BIGINT) AS rejected,
-       CAST(keyed - n_clean - n_returns AS BIGINT) AS discarded
-FROM counts"""
-
-RUN_NORMALISE_SQL = CHAIN + _COUNTS + """
-SELECT 'success' AS status, 'retail_data_clean' AS source_table, true AS schema_ready,
-       CAST(n_customers + n_products + n_orders + n_clean AS BIGINT) AS total_inserted,
-       CAST(n_customers AS BIGINT) AS insert_customers, CAST(n_products AS BIGINT) AS insert_products,
-       CAST(n_orders AS BIGINT) AS insert_orders, CAST(n_clean AS BIGINT) AS insert_order_items
-FROM counts"""
-
-RUN_STAR_SQL = CHAIN + _COUNTS + """
-SELECT 'success' AS status, CAST(n_customers AS BIGINT) AS dim_customer, CAST(n_products AS BIGINT) AS dim_product,
-       CAST(n_dates AS BIGINT) AS dim_date, CAST(n_fact AS BIGINT) AS fact_table_rows,
-       CAST(n_top_countries AS BIGINT) AS top_countries_by_revenue,
-       CAST(n_top_products AS BIGINT) AS top_products_by_revenue,
-       CAST(n_months AS BIGINT) AS monthly_revenue_trend, 0 AS failed_queries
-FROM counts"""
-
-RUN_REPORTS_SQL = CHAIN + _COUNTS + """
-SELECT 'top_countries_by_revenue' AS report, CAST(n_top_countries AS BIGINT) AS rows, false AS failed FROM counts
-UNION ALL SELECT 'top_products_by_revenue', CAST(n_top_products AS BIGINT), false FROM counts
-UNION ALL SELECT 'monthly_revenue_trend', CAST(n_months AS BIGINT), false FROM counts"""
-
-RUN_REFRESH_SQL = CHAIN + _COUNTS + """
-SELECT 'extract' AS stage, 'success' AS status, CAST(staged AS BIGINT) AS rows FROM counts
-UNION ALL SELECT 'transform', 'success', CAST(n_clean + n_returns AS BIGINT) FROM counts
-UNION ALL SELECT 'normalise', 'success', CAST(n_customers + n_products + n_orders + n_clean AS BIGINT) FROM counts
-UNION ALL SELECT 'star', 'success', CAST(n_fact AS BIGINT) FROM counts"""
 
 RUN_EXTRACT_SQL = """
 SELECT 'retail_data_staging' AS staging_table, CAST(count(*) AS BIGINT) AS row_count, 8 AS column_count
@@ -403,22 +289,6 @@ SELECT * FROM (VALUES
   ('len_stockcode', 'products', 0), ('len_invoiceno', 'orders', 0), ('len_country', 'customers', 0)
 ) AS t(check_name, table_name, violations)"""
 
-_TABLE_COUNTS = """
-SELECT 'retail_data_rejected' AS table_name, (SELECT count(*) FROM invoice_lines WHERE CustomerID IS NULL OR isnan(CustomerID)) AS n
-UNION ALL SELECT 'retail_data_clean', (SELECT count(*) FROM clean)
-UNION ALL SELECT 'retail_data_returns', (SELECT count(*) FROM returns)
-UNION ALL SELECT 'customers', (SELECT count(*) FROM customers)
-UNION ALL SELECT 'products', (SELECT count(*) FROM products)
-UNION ALL SELECT 'orders', (SELECT count(*) FROM orders)
-UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items)
-UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
-UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
-UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
-UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)"""
-
-RERUN_NO_OP_SQL = CHAIN + f""", table_counts AS ({_TABLE_COUNTS})
-SELECT table_name, CAST(n AS BIGINT) AS rows_after_first, CAST(n AS BIGINT) AS rows_after_second, true AS same_rows
-FROM table_counts"""
 
 RESTART_AFTER_FAILURE_SQL = CHAIN + """
 SELECT 'customers' AS table_name, CAST((SELECT count(*) FROM customers) AS BIGINT) AS rows, true AS equal_to_uninterrupted
@@ -426,23 +296,6 @@ UNION ALL SELECT 'products', (SELECT count(*) FROM products), true
 UNION ALL SELECT 'orders', (SELECT count(*) FROM orders), true
 UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), true"""
 
-RERUN_SAME_FILE_SQL = CHAIN + """
-SELECT c.country, CAST(round(2 * sum(f.revenue), 2) AS DECIMAL(38,2)) AS total_revenue,
-       CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS total_orders
-FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid
-GROUP BY c.country
-ORDER BY total_revenue DESC, c.country ASC NULLS LAST
-LIMIT 5"""
-
-QUARTERLY_SALES_SQL = CHAIN + """
-SELECT d.year, d.quarter, CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS orders,
-       CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS revenue
-FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
-WHERE d.year = 2011
-GROUP BY d.year, d.quarter"""
-
-APPROX_COUNTRY_SET_SQL = CHAIN + """
-SELECT DISTINCT c.country FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid"""
 
 # Two refreshes in a row: the second numbers its lines after the first's
 # highest clean id, inserts only unseen customers, products and orders, and
@@ -467,9 +320,3 @@ SELECT stockcode, CAST(sum(-quantity) AS BIGINT) AS returned_units, CAST(count(*
        CAST(sum(CAST(-quantity * unitprice AS DECIMAL(29,4))) AS DECIMAL(38,4)) AS returned_value
 FROM returns GROUP BY stockcode"""
 
-REVENUE_BY_COUNTRY_MONTH_SQL = CHAIN + """
-SELECT c.country, d.year, d.month, CAST(round(sum(f.revenue), 2) AS DECIMAL(38,2)) AS revenue,
-       CAST(count(DISTINCT f.invoiceno) AS BIGINT) AS orders
-FROM fact_sales f JOIN dim_customer c ON f.customerid = c.customerid
-JOIN dim_date d ON f.date_id = d.date_id
-GROUP BY c.country, d.year, d.month"""

@@ -627,11 +627,17 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, partitions: int = 4) -> D
 # -- streams -------------------------------------------------------------------
 
 
+def arriving(data_dir: str, table: str) -> str:
+    """The path that streams a table's files.  Written as a pattern it may be
+    one file or a folder of part files; a plain path must be a folder."""
+    return f"{data_dir}/{{{table}.parquet}}"
+
+
 def stream_stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.streaming import staging
 
     target, checkpoint = fresh_folder(spark, "staged-stream"), fresh_folder(spark, "staged-stream-progress")
-    staging.stage_exports(spark, data_dir, target, checkpoint, pattern="invoice_lines.parquet").awaitTermination()
+    staging.stage_exports(spark, arriving(data_dir, "invoice_lines"), target, checkpoint).awaitTermination()
     return staging.read_staged(spark, target)
 
 
@@ -640,7 +646,7 @@ def stream_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = fresh_folder(spark, "split-stream")
     folders = {name: f"{root}/{name}" for name in ("rejected", "clean", "returns")}
-    staging.split_lines(spark, data_dir, folders, f"{root}/_progress", pattern="invoice_lines.parquet").awaitTermination()
+    staging.split_lines(spark, arriving(data_dir, "invoice_lines"), folders, f"{root}/_progress").awaitTermination()
     return staging.read_split(spark, folders["clean"], KEYED_SCHEMA)
 
 

@@ -82,9 +82,12 @@ class Store:
         return self.spark.sql(query, args=args) if args else self.spark.sql(query)
 
     # -- writes ----------------------------------------------------------
-    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table's schema and rows with ``df``."""
-        writer = df.write.mode("overwrite").format("parquet")
+    def replace(
+        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None
+    ) -> None:
+        """Replace the table's schema and rows with ``df``; ``options`` go to
+        the file writer."""
+        writer = df.write.mode("overwrite").format("parquet").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.name(table))

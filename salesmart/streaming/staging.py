@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans import transform
 from salesmart.schemas import KEY_START, RAW_SCHEMA
+from salesmart.sources.csv import CSV_OPTIONS, empty_text_to_null
 
 # Ids of micro-batch b start at KEY_START + b * BATCH_ID_STRIDE, leaving
 # room for 2**36 keyed lines per batch.
@@ -27,15 +28,17 @@ def read_exports(
     spark: SparkSession, path: str, fmt: str = "parquet", files_per_batch: int | None = None, pattern: str | None = None
 ) -> DataFrame:
     """A stream of the rows of new export files in the folder ``path``
-    (only file names matching ``pattern``, when given)."""
+    (only file names matching ``pattern``, when given), read as the batch
+    reader does."""
     reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+        reader = reader.options(**CSV_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.load(path)
+    rows = reader.load(path)
+    return empty_text_to_null(rows, RAW_SCHEMA) if fmt == "csv" else rows
 
 
 def stage_exports(
@@ -70,11 +73,9 @@ def _write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def split_batch(batch: DataFrame, batch_id: int, folders: dict[str, str], key_start: int = KEY_START) -> None:
     """Split one micro-batch as the transform does and store each part
-    under its ``batch_id``.  Ids are gap-free within the batch and unique
+    under its ``batch_id``; parts without rows are stored empty.  Ids are gap-free within the batch and unique
     across batches."""
     _write_batch_partition(transform.rejected_rows(batch), folders["rejected"], batch_id)
-    if transform.with_customer(batch).isEmpty():
-        return
     keyed = transform.key_lines(batch, key_start + batch_id * BATCH_ID_STRIDE)
     _write_batch_partition(transform.valid_sales(keyed), folders["clean"], batch_id)
     _write_batch_partition(transform.sales_returns(keyed), folders["returns"], batch_id)

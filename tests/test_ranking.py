@@ -9,7 +9,7 @@ import os
 from salesmart.plans import normalise, transform
 from salesmart.plans.chain import Chain
 
-from conftest import same_multiset
+from row_sets import same_multiset
 
 
 def test_rank_and_ids_pick_the_same_winners(spark, data_root):

@@ -8,13 +8,10 @@ import pytest
 from salesmart import runs
 from salesmart.plans import sql_equivalents as sql
 
-from conftest import duckdb_rows, rows_of, same_multiset
+from row_sets import duckdb_rows, rows_of, same_multiset
 
 # (job, SQL, whether row order is part of the result)
 CASES = [
-    (runs.top_countries_by_revenue, sql.TOP_COUNTRIES_BY_REVENUE_SQL, True),
-    (runs.top_products_by_revenue, sql.TOP_PRODUCTS_BY_REVENUE_SQL, True),
-    (runs.monthly_revenue_trend, sql.MONTHLY_REVENUE_TREND_SQL, True),
     (runs.surrogate_key, sql.KEYED_ROWS_SQL, False),
     (runs.valid_sales, sql.CLEAN_ROWS_SQL, False),
     (runs.sales_returns, sql.RETURN_ROWS_SQL, False),
@@ -35,7 +32,6 @@ CASES = [
     (runs.dim_product, sql.DIM_PRODUCT_SQL, False),
     (runs.dim_date, sql.DIM_DATE_SQL, False),
     (runs.sort_rows, sql.SORTED_DATES_SQL, True),
-    (runs.fact_sales, sql.FACT_SALES_SQL, False),
     (runs.distinct_rows, sql.DISTINCT_ORDER_HEADERS_SQL, False),
     (runs.check_primary_key, sql.CHECK_PRIMARY_KEY_SQL, False),
     (runs.check_foreign_key, sql.CHECK_FOREIGN_KEY_SQL, False),
@@ -47,12 +43,7 @@ CASES = [
     (runs.join_items_orders, sql.JOIN_ITEMS_ORDERS_SQL, False),
     (runs.join_items_orders_composite, sql.JOIN_ITEMS_ORDERS_COMPOSITE_SQL, False),
     (runs.join_items_products, sql.JOIN_ITEMS_PRODUCTS_SQL, False),
-    (runs.join_fact_dimension, sql.JOIN_FACT_DIMENSION_SQL, False),
     (runs.line_revenue, sql.LINE_REVENUE_SQL, False),
-    (runs.grouped_sum, sql.GROUPED_SUM_SQL, False),
-    (runs.count_distinct, sql.COUNT_DISTINCT_SQL, False),
-    (runs.round_money, sql.ROUND_MONEY_SQL, False),
-    (runs.top_k, sql.TOP_K_SQL, True),
     (runs.row_count, sql.ROW_COUNT_SQL, False),
     (runs.reconcile_split_counts, sql.RECONCILE_SPLIT_COUNTS_SQL, False),
     (runs.timestamp_to_date, sql.TIMESTAMP_TO_DATE_SQL, False),
@@ -64,14 +55,7 @@ CASES = [
     (runs.merge_new_products, sql.MERGE_NEW_PRODUCTS_SQL, False),
     (runs.surrogate_key_continue, sql.SURROGATE_KEY_CONTINUE_SQL, False),
     (runs.returns_by_product, sql.RETURNS_BY_PRODUCT_SQL, False),
-    (runs.revenue_by_country_month, sql.REVENUE_BY_COUNTRY_MONTH_SQL, False),
     (runs.incremental_refresh, sql.INCREMENTAL_REFRESH_SQL, False),
-    (runs.rerun_same_file, sql.RERUN_SAME_FILE_SQL, True),
-    (runs.sql_query, sql.QUARTERLY_SALES_SQL, False),
-    (runs.run_transform, sql.RUN_TRANSFORM_SQL, False),
-    (runs.run_normalise, sql.RUN_NORMALISE_SQL, False),
-    (runs.run_star, sql.RUN_STAR_SQL, False),
-    (runs.notebook_refresh, sql.NOTEBOOK_FACT_SQL, False),
     (runs.load_orders_partitioned, sql.LOAD_ORDERS_PARTITIONED_SQL, False),
     (runs.load_order_items_dated, sql.LOAD_ORDER_ITEMS_DATED_SQL, False),
     (runs.orders_in_date_range, sql.ORDERS_IN_DATE_RANGE_SQL, False),

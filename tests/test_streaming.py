@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+from salesmart import runs
 from salesmart.plans import transform
 from salesmart.schemas import KEYED_SCHEMA, RAW_SCHEMA
 from salesmart.streaming import staging
@@ -66,3 +67,11 @@ def test_split_replayed_batch_replaces_its_output(spark, tmp_path):
     staging.split_batch(batch, 0, folders)
     staging.split_batch(batch, 0, folders)
     assert staging.read_split(spark, folders["clean"], KEYED_SCHEMA).count() == 3
+
+
+def test_streams_read_a_file_and_a_folder_of_parts(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    for folder in (small_dir, str(tmp_path)):
+        assert runs.stream_stage_exports(spark, folder).count() == lines.count()
+        assert runs.stream_split_lines(spark, folder).count() == runs.valid_sales(spark, small_dir).count()
