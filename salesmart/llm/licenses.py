@@ -110,9 +110,13 @@ class Notices:
             own = self.pairs[notice]
             r = int(row[min(max(start + len(own) // 2, 0), len(row) - 1)])
             slack = 1 + len(own) // 8
-            here = pairs[max(start - slack, begins[r]) : min(start + len(own) + slack, begins[r + 1])]
-            share = float(np.isin(own, here).mean())
-            found.append((r, notice, max(start - int(begins[r]), 0), share))
+            low = max(start - slack, int(begins[r]))
+            here = pairs[low : min(start + len(own) + slack, begins[r + 1])]
+            held = np.flatnonzero(np.isin(here, own))
+            if len(held):
+                first = int(held[0])
+                start = low + first - int(np.flatnonzero(own == here[first])[0])
+                found.append((r, notice, max(start - int(begins[r]), 0), float(np.isin(own, here).mean())))
         return found
 
 
