@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators import checks, keys, layout
-from salesmart.plans import normalise, reports, star, transform
+from salesmart.plans import customers, normalise, reports, star, transform
 from salesmart.plans.chain import Chain
 from salesmart.schemas import KEY_START, KEYED_SCHEMA, RAW_SCHEMA
 from salesmart.sources import csv as csv_source
@@ -660,3 +660,22 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
     return reports.revenue_by_country_month(c.sales_fact, c.sales_customers, c.sales_dim_date)
+
+
+def customer_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _chain(spark, data_dir)
+    return customers.first_orders(c.sales_orders, c.sales_customers)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(_chain(spark, data_dir).sales_fact)
+
+
+def revenue_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _chain(spark, data_dir)
+    return customers.revenue_price_audit(c.sales_fact, c.ranked_clean, c.sales_orders)
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _chain(spark, data_dir)
+    return customers.match_returns(c.returns, c.clean)

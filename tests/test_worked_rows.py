@@ -4,6 +4,7 @@ are worked out by hand, and loads that must leave stored rows alone."""
 from __future__ import annotations
 
 import os
+from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs, runs
 from salesmart.operators.checks import IntegrityError, check_missing_references
-from salesmart.plans import normalise, transform
+from salesmart.plans import customers, normalise, transform
 from salesmart.schemas import RAW_SCHEMA
 from salesmart.sources.csv import read_csv
 from salesmart.sources.tables import Store
@@ -50,6 +51,14 @@ def rows(df) -> list[tuple]:
 
 # The latest price of A1 is 3.00, so its 7 units are worth 21.00.
 WORKED = {
+    "customer_first_order": [(1, date(2010, 12, 1), "France"), (2, date(2010, 12, 31), "Spain"), (3, date(2011, 7, 4), "Italy")],
+    "cohort_retention": [
+        (date(2010, 12, 1), 0, 2, 2, 1.0, D("16.01")),
+        (date(2010, 12, 1), 7, 2, 1, 0.5, D("6.00")),
+        (date(2011, 7, 1), 0, 1, 1, 1.0, D("4.00")),
+    ],
+    "revenue_price_audit": [(2010, 12, D("16.01"), D("13.51"), D("2.50")), (2011, 7, D("10.00"), D("9.75"), D("0.25"))],
+    "match_returns_to_sales": [(5004, 1, "A1", -1, 5001, D("2.5000"))],
     "grouped_sum": [("A1", 7, D("21.0000")), ("B2", 1, D("1.0050")), ("C3", 4, D("4.0000")), ("D4", 1, D("0.0010"))],
     "count_distinct": [("France", 2), ("Italy", 2), ("Spain", 1)],
     "round_money": [(1, D("18.00")), (2, D("4.01")), (3, D("4.00"))],
@@ -131,3 +140,21 @@ def test_csv_header_in_another_order_is_refused(spark, tmp_path):
     path.write_text(",".join(names) + "\nA1,100,Mug,1,2011-01-01 00:00:00,1.00,1.0,France\n", encoding="utf-8")
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_csv(spark, str(path)).collect()
+
+
+def test_returns_match_only_earlier_sales_of_the_same_customer(spark):
+    """The lines are made up for the test."""
+    columns = "transaction_id long, customerid int, stockcode string, quantity int, invoicedate string, unitprice decimal(18,4)"
+    at = F.to_timestamp_ntz("invoicedate").alias("invoicedate")
+    lines = [
+        (1, 1, "A", 5, "2011-01-02 10:00:00", D("1.00")),
+        (2, 1, "A", 5, "2011-01-03 10:00:00", D("2.00")),
+        (3, 1, "A", -1, "2011-01-01 10:00:00", D("9.00")),  # before every sale
+        (4, 1, "A", -2, "2011-01-02 10:00:00", D("9.00")),  # at the time of the first
+        (5, 1, "A", -3, "2011-02-01 10:00:00", D("9.00")),
+        (6, 2, "A", -1, "2011-02-01 10:00:00", D("9.00")),  # another customer
+    ]
+    given = spark.createDataFrame(lines, columns).withColumn("invoicedate", at)
+    found = customers.match_returns(given.where("quantity < 0"), given.where("quantity > 0"))
+    matched = {r["transaction_id"]: (r["sale_transaction_id"], r["refund"]) for r in found.collect()}
+    assert matched == {3: (None, None), 4: (1, D("2.0000")), 5: (2, D("6.0000")), 6: (None, None)}
