@@ -7,7 +7,7 @@ word pairs that the text holds there decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,62 @@ NOTICES = {
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work",
     "All-Rights-Reserved": "Copyright. All rights reserved. No part of this work may be reproduced without permission",
 }
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+    "subject to the following conditions:"
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Standard license texts, headers of source files, and the shortest notice.
+TEXTS = (
+    ("All-Rights-Reserved", "All rights reserved"),
+    ("MIT", _MIT),
+    (
+        "MIT",
+        f"{_MIT} The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+        "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    ("GPL-2.0", _GNU.format("program", "General", "2")),
+    ("GPL-3.0", _GNU.format("program", "General", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser General", "3")),
+    ("AGPL-3.0", _GNU.format("program", "Affero General", "3")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+)
 #: Share of a notice's word pairs that a text must hold.
 CONTAINMENT = 0.8
-#: Windows have 4, 8, 16 or 32 word pairs.  An unchanged window always collides;
+#: Windows have 2, 4, 8, 16 or 32 word pairs.  An unchanged window always collides;
 #: one in which a tenth of the pairs differ does with probability 0.999.
-WINDOWS = (4, 8, 16, 32)
+WINDOWS = (2, 4, 8, 16, 32)
 BANDS = 6
 BAND_ROWS = 2
 
@@ -72,9 +123,9 @@ def band_keys(pairs: np.ndarray, windows: tuple[int, ...]) -> Iterator[tuple[int
 class Notices:
     """Band keys of all windows of the notices, and their word pairs."""
 
-    def __init__(self, notices: dict[str, str]):
-        self.names = list(notices)
-        pairs, row = _pairs(*text_bytes(pa.array([notices[n] for n in self.names], pa.string())))
+    def __init__(self, notices: Iterable[tuple[str, str]]):
+        self.names, wordings = map(list, zip(*notices, strict=True))
+        pairs, row = _pairs(*text_bytes(pa.array(wordings, pa.string())))
         self.pairs = [pairs[row == i] for i in range(len(self.names))]
         keys: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for i, own in enumerate(self.pairs):
@@ -148,7 +199,7 @@ def license_notices(
     notice have no row; equal rows have equal results.  Other columns are not
     read.
     """
-    index = Notices(notices or NOTICES)
+    index = Notices(notices.items() if notices else [*NOTICES.items(), *TEXTS])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in steps(batches, "text"):
