@@ -42,13 +42,14 @@ _NEEDS = {
     ("email", True): "contains(text, '@')", ("ip", True): "digit", ("card", True): "digit",
     ("phone", True): "contains(text, '+')", ("email", False): "contains(text, 'at)') or contains(text, 'at]')", ("phone", False): "digit",
 }
-#: Common top-level domains, first digits of card issuers, calling codes, and
-#: IPv4 ranges that name no single host on the net.
+#: Common top-level domains, first digits of card issuers, calling codes and
+#: North American numbers without one, and IPv4 ranges that name no single host
+#: on the net.
 KNOWN = {
     "email": r"(?i)(com|org|net|edu|gov|info|io|eu|de|fr|es|it|nl|uk|us|ca|au|ch|at|be|pl|br|jp|in)$",
     "ip": r"^(?!0|10\.|127\.|169\.254\.|192\.168\.|22[4-9]\.|2[3-9][0-9]\.)",
     "card": r"^(3[47]|4|5[1-5]|2[2-7]|6)",
-    "phone": r"^\+(1|7|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
+    "phone": r"^(\+(1|7|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?[2-9][0-8][0-9]\)?[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}$)",
 }
 #: Words that announce a span of the kind.
 ANNOUNCED = {
@@ -124,13 +125,14 @@ def _by_kind(kind: Column, patterns: dict[str, str], value: Column) -> Column:
 def _labelled(span: Column, strict: Column, text: Column) -> Column:
     """The kind and all votes on a span as one number: a digit for the kind,
     then votes of 0 (other), 1 (personal) or 2 (abstains), then whether letters
-    or digits touch the span on either side."""
+    or digits touch the span on either side.  Where ``strict`` is null, the
+    strict format abstains."""
     start, end, kind, value = span["start"], span["end"], span["kind"], span["value"]
     before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
     after = F.substring(text, end + 1, F.lit(1))
     vote = lambda yes: F.when(yes, 1).otherwise(0)
     votes = [
-        vote(strict),
+        F.when(strict, 1).when(~strict, 0).otherwise(2),
         vote(_by_kind(kind, KNOWN, value)),
         F.when(_by_kind(kind, ANNOUNCED, before), 1).when(before.rlike(OTHERWISE), 0).otherwise(2),
         vote(_by_kind(kind, GROUPED, value)),
@@ -171,7 +173,7 @@ def candidates(docs: DataFrame, text_column: str) -> DataFrame:
         F.transform(F.filter("marked", lambda m: m["strict"]), lambda m: label(m["span"], F.lit(True))).alias("base"),
         F.concat(
             F.transform(F.filter("marked", lambda m: ~m["strict"]), lambda m: label(m["span"], F.lit(False))),
-            F.transform("loose", lambda s: label(s, F.lit(False))),
+            F.transform("loose", lambda s: label(s, F.lit(None).cast("boolean"))),
         ).alias("more"),
     )
     # A candidate that a base span already covers adds nothing.
