@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, embedding_dedup, exact_dedup, language, licenses, mixing, near_dedup, passages, privacy, quality
+from salesmart.llm import bpe, embedding_dedup, exact_dedup, language, licenses, mixing, near_dedup, pages, passages, privacy, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,8 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.95 or more."""
     return embedding_dedup.vector_links(_table(spark, data_dir, "embeddings"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return pages.page_texts(_table(spark, data_dir, "pages"))
