@@ -235,7 +235,7 @@ def drop_exact_duplicates(
     columns.  Of rows that repeat both id and text any one stays."""
     groups = text_groups(docs, id_column, text_column, normalise, table_bytes).checkpoint()
     names = [f"c{i}" for i in range(len(docs.columns))]
-    rows = docs.withColumn("_key", _keyed(docs, text_column, normalise)).toDF(*names, "_key")
+    rows = docs.select("*", _keyed(docs, text_column, normalise)).toDF(*names, "_key")
     found = groups.select(F.col("key").alias("_key"), F.col("keep").alias("_keep"))
     at = names[docs.columns.index(id_column)]
     kept = rows.join(found, "_key").where(F.col(at).cast("long").eqNullSafe(F.col("_keep")))

@@ -142,13 +142,14 @@ def mix_sources(
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]), 1)
     size = word_count(docs[text_column])
     rows = docs.select(docs[source_column].alias("source"), size.alias("size"), place.alias("place")).checkpoint()
-    plan = mixing_plan(rows, share, max_epochs, weights).select(F.struct("*").alias("_plan")).checkpoint()
-    placed = docs.select(*(docs[c] for c in columns), F.struct(size.alias("size"), place.alias("place")).alias("_row"))
-    again = (F.col("_row.place") <= F.col("_plan.last")) | (F.col("_row.place") == F.col("_plan.also"))
-    repeats = F.col("_plan.whole") + F.when(again, 1).otherwise(0)
-    return _beside(placed, plan, placed[source_column].eqNullSafe(F.col("_plan.source"))).select(
-        *(placed[c] for c in columns),
-        F.struct(F.col("_row.size"), F.col("_plan.source_size"), F.col("_plan.target"), repeats.alias("repeats")).alias("mix"),
+    plan = mixing_plan(rows, share, max_epochs, weights).select(F.struct("*").alias("plan")).checkpoint()
+    placed = docs.select(
+        F.struct(*(docs[c] for c in columns)).alias("doc"), F.struct(docs[source_column].alias("source"), size.alias("size"), place.alias("place")).alias("row")
+    )
+    again = (F.col("row.place") <= F.col("plan.last")) | (F.col("row.place") == F.col("plan.also"))
+    repeats = F.col("plan.whole") + F.when(again, 1).otherwise(0)
+    return _beside(placed, plan, F.col("row.source").eqNullSafe(F.col("plan.source"))).select(
+        "doc.*", F.struct(F.col("row.size"), F.col("plan.source_size"), F.col("plan.target"), repeats.alias("repeats")).alias("mix")
     )
 
 
