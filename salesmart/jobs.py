@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import checks
 from salesmart.operators.keys import estimated_bytes, next_key
-from salesmart.plans import normalise, reports, star, transform
+from salesmart.plans import history, normalise, reports, star, transform
 from salesmart.schemas import (
     CUSTOMERS_SCHEMA,
     KEY_START,
@@ -27,7 +27,9 @@ from salesmart.schemas import (
     ORDER_ITEMS_SCHEMA,
     ORDERS_PERIOD_SCHEMA,
     ORDERS_SCHEMA,
+    PRODUCT_HISTORY_SCHEMA,
     PRODUCTS_SCHEMA,
+    RAW_COLUMNS,
 )
 from salesmart.session import fresh_folder, run_concurrently
 from salesmart.sources.tables import Store
@@ -35,6 +37,7 @@ from salesmart.sources.tables import Store
 log = logging.getLogger(__name__)
 
 STAGING = "retail_data_staging"
+RECEIVED = "retail_data_received"
 REJECTED = "retail_data_rejected"
 CLEAN = "retail_data_clean"
 RETURNS = "retail_data_returns"
@@ -415,6 +418,28 @@ def run_refresh(
     return stages
 
 
+def run_refresh_new_lines(spark: SparkSession, store: Store, source: DataFrame) -> list[dict]:
+    """A daily refresh from an export that may repeat lines of earlier ones.
+
+    Lines are the same if all their values are (null equals null).  A line
+    that came n times so far and is now in the export m times is taken in
+    m - n more times, so genuine repeats survive and a repeated export adds
+    nothing.  Lines count as received once the refresh has stored them.
+    """
+    received = store.read_if_exists(RECEIVED)
+    lines = source.select(*RAW_COLUMNS)
+    stages = run_refresh(spark, store, lines if received is None else lines.exceptAll(received.select(*RAW_COLUMNS)))
+    store.append(store.read(STAGING), RECEIVED)
+    return stages
+
+
+def record_products(store: Store, offers: DataFrame) -> int:
+    """Add one load's product offers to the product history; returns the
+    number of entries written, 0 when the load is repeated."""
+    store.ensure_table("product_history", PRODUCT_HISTORY_SCHEMA)
+    return store.append_counted(history.history_entries(store.read("product_history"), offers), "product_history")
+
+
 # -- layouts ---------------------------------------------------------------
 ORDER_BUCKETS = 16
 # Spark refuses more than 100,000 buckets; this is the power of two below.

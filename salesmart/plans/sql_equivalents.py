@@ -320,3 +320,42 @@ SELECT stockcode, CAST(sum(-quantity) AS BIGINT) AS returned_units, CAST(count(*
        CAST(sum(CAST(-quantity * unitprice AS DECIMAL(29,4))) AS DECIMAL(38,4)) AS returned_value
 FROM returns GROUP BY stockcode"""
 
+
+REFRESH_WITHOUT_RESENDS_SQL = INCREMENTAL_REFRESH_SQL.replace(
+    "FROM invoice_lines_next", "FROM (SELECT * FROM invoice_lines_next EXCEPT ALL SELECT * FROM invoice_lines)"
+)
+
+CUSTOMER_RFM_SCORES_SQL = CHAIN + """
+, fact AS (
+  SELECT o.customerid, CAST(o.invoicedate AS DATE) AS date_id, oi.invoiceno, CAST(oi.quantity * p.unitprice AS DECIMAL(29,4)) AS revenue
+  FROM order_items oi JOIN orders o ON oi.invoiceno = o.invoiceno JOIN products p ON oi.stockcode = p.stockcode),
+bought AS (
+  SELECT customerid, max(date_id) AS latest, count(DISTINCT invoiceno) AS orders, CAST(sum(revenue) AS DECIMAL(38,4)) AS revenue
+  FROM fact GROUP BY customerid)
+SELECT customerid, CAST((SELECT max(latest) FROM bought) - latest AS INTEGER) AS recency_days, orders, revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY latest) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS orders_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM bought"""
+
+_OFFERS = """
+  SELECT stockcode, description, unitprice, invoicedate FROM (
+    SELECT *, row_number() OVER (PARTITION BY stockcode ORDER BY invoicedate DESC, transaction_id DESC) AS rn FROM {clean}) WHERE rn = 1"""
+
+PRODUCT_VERSIONS_SQL = chain() + chain("invoice_lines_next", "1", p="next_", with_clause=False) + f"""
+, offers AS (
+  SELECT 1 AS load, stockcode, description, unitprice, CAST(NULL AS TIMESTAMP) AS offered FROM known_products
+  UNION ALL SELECT 2, * FROM ({_OFFERS.format(clean="clean")})
+  UNION ALL SELECT 3, * FROM ({_OFFERS.format(clean="next_clean")})),
+timely AS (
+  SELECT * FROM (SELECT *, max(offered) OVER (PARTITION BY stockcode ORDER BY load ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM offers)
+  WHERE before IS NULL OR offered > before),
+opened AS (
+  SELECT * FROM (
+    SELECT *, lag(load) OVER w AS earlier, lag(description) OVER w AS old_description, lag(unitprice) OVER w AS old_price
+    FROM timely WINDOW w AS (PARTITION BY stockcode ORDER BY load))
+  WHERE earlier IS NULL OR description IS DISTINCT FROM old_description OR unitprice IS DISTINCT FROM old_price)
+SELECT stockcode, CAST(row_number() OVER w AS INTEGER) AS version, description, unitprice, offered AS valid_from, lead(offered) OVER w AS valid_to,
+       lead(load) OVER w IS NULL AS is_current
+FROM opened WINDOW w AS (PARTITION BY stockcode ORDER BY load)"""
+

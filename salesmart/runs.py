@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators import checks, keys, layout
-from salesmart.plans import customers, normalise, reports, star, transform
+from salesmart.plans import customers, history, normalise, products, reports, star, transform
 from salesmart.plans.chain import Chain
 from salesmart.schemas import KEY_START, KEYED_SCHEMA, RAW_SCHEMA
 from salesmart.sources import csv as csv_source
@@ -679,3 +679,34 @@ def revenue_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _chain(spark, data_dir)
     return customers.match_returns(c.returns, c.clean)
+
+
+def refresh_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two refreshes from overlapping exports; the final fact table holds
+    each line that was sent again only once."""
+    store = new_store(spark)
+    for name in ("invoice_lines", "invoice_lines_next"):
+        jobs.run_refresh_new_lines(spark, store, read_input(spark, data_dir, name))
+    return store.read("fact_sales")
+
+
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description and price of each product over three loads: the first
+    catalogue and two exports."""
+    store = new_store(spark)
+    jobs.record_products(store, history.catalogue_offers(read_input(spark, data_dir, "known_products")))
+    for name in ("invoice_lines", "invoice_lines_next"):
+        jobs.record_products(store, history.product_offers(Chain(read_input(spark, data_dir, name)).ranked_clean))
+    return history.product_versions(store.read("product_history"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.products_bought_together(_chain(spark, data_dir).ranked_clean.select("invoiceno", "stockcode"))
+
+
+def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_families(_chain(spark, data_dir).ranked_clean)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_scores(_chain(spark, data_dir).sales_fact)

@@ -76,6 +76,17 @@ PRODUCTS_SCHEMA = T.StructType(
         T.StructField("unitprice", PRICE),
     ]
 )
+# Entries of the product history: a version, and when it was offered.
+PRODUCT_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("stockcode", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("unitprice", PRICE),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("offered_at", T.TimestampNTZType()),
+    ]
+)
 ORDERS_SCHEMA = T.StructType(
     [
         T.StructField("invoiceno", T.StringType()),

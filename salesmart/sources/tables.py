@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from salesmart.session import fresh_folder
 
 # Which namespace each table lives in.
-STAGING_TABLES = ("retail_data_staging", "retail_data_rejected", "retail_data_clean", "retail_data_returns")
-OLTP_TABLES = ("customers", "products", "orders", "order_items")
+STAGING_TABLES = ("retail_data_staging", "retail_data_received", "retail_data_rejected", "retail_data_clean", "retail_data_returns")
+OLTP_TABLES = ("customers", "products", "product_history", "orders", "order_items")
 OLAP_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 
 
