@@ -10,15 +10,18 @@ extra scan.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import checks
 from salesmart.operators.keys import estimated_bytes, next_key
-from salesmart.plans import history, normalise, reports, star, transform
+from salesmart.plans import history, normalise, reports, star, times, transform
 from salesmart.schemas import (
     CUSTOMERS_SCHEMA,
+    INVOICE_DATE_PATTERN,
     KEY_START,
     KEYS,
     MAX_CODE_LENGTH,
@@ -71,23 +74,41 @@ def run_extract_files(
     workbook_dir: str | None = None,
     copies_dir: str | None = None,
     refresh: bool = False,
+    time_pattern: str = INVOICE_DATE_PATTERN,
 ) -> dict:
-    """Extract from export files: CSV files under ``csv_dir``, or workbooks
-    under ``workbook_dir`` through a CSV copy under ``copies_dir`` that is
-    converted only when no complete copy exists (or ``refresh`` is set).
-    Files are always read with the declared schema."""
+    """Extract from export files: CSV files under ``csv_dir``, whose times are
+    in ``time_pattern``, workbooks under ``workbook_dir``, or both together.
+    Workbooks go through a CSV copy under ``copies_dir`` that is converted only
+    when no complete copy exists (or ``refresh`` is set).  Files are always
+    read with the declared schema."""
     from salesmart.sources import csv as csv_source
     from salesmart.sources import workbook
 
+    sources = []
     if workbook_dir is not None:
         if copies_dir is None:
             raise ValueError("workbooks need a folder for their CSV copies")
-        source = workbook.convert_if_missing(spark, workbook_dir, copies_dir, refresh=refresh)
-    elif csv_dir is not None:
-        source = csv_source.read_csv(spark, csv_dir)
-    else:
+        sources.append(workbook.convert_if_missing(spark, workbook_dir, copies_dir, refresh=refresh))
+    if csv_dir is not None:
+        sources.append(csv_source.read_csv(spark, csv_dir, time_pattern=time_pattern))
+    if not sources:
         raise ValueError("no export files given")
-    return run_extract(spark, store, source)
+    return run_extract(spark, store, reduce(DataFrame.unionByName, sources))
+
+
+def run_extract_unknown_times(spark: SparkSession, store: Store, exports: DataFrame, patterns: Sequence[str] = times.KNOWN_PATTERNS) -> DataFrame:
+    """Stage exports whose way of writing times is not known.
+
+    ``exports`` holds their lines with the column ``export``.  An export whose
+    times fit exactly one of ``patterns`` is staged with its times in the usual
+    one.  Nothing of any other is staged, and an error names it with the
+    patterns that it could have.  Returns what was found for each export.
+    """
+    formats = times.time_formats(exports, patterns).checkpoint()
+    run_extract(spark, store, times.with_plain_times(exports, formats, patterns))
+    for refused in formats.where("status <> 'ok'").toLocalIterator():
+        log.error("export %s is %s and was not staged; its times fit: %s", refused["export"], refused["status"], refused["candidates"] or "no known pattern")
+    return formats
 
 
 # -- transform -------------------------------------------------------------

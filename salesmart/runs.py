@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators import checks, keys, layout
-from salesmart.plans import customers, history, normalise, products, reports, star, transform
+from salesmart.plans import customers, history, normalise, products, reports, returns, star, transform
 from salesmart.plans.chain import Chain
 from salesmart.schemas import KEY_START, KEYED_SCHEMA, RAW_SCHEMA
 from salesmart.sources import csv as csv_source
@@ -710,3 +710,9 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_scores(_chain(spark, data_dir).sales_fact)
+
+
+def allocate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sale every returned unit is taken back from."""
+    store, _ = transformed_store(spark, data_dir)
+    return returns.allocate_returns(store.read(jobs.RETURNS), store.read(jobs.CLEAN))

@@ -6,7 +6,8 @@ decodes each workbook's first sheet inside ``mapInPandas`` with the
 standard library (a workbook is a zip of XML parts), so parallelism is one
 task per workbook and nothing passes through the driver.  Cells are typed
 by the declared schema: shared and inline strings, numbers, and absent
-cells as nulls.
+cells as nulls.  A number in a date format is a date cell and reads as text
+in the pattern of the other exports.
 
 ``convert_if_missing`` keeps CSV copies as versions under one folder, each
 marked complete by Spark's ``_SUCCESS`` file.  The newest complete version
@@ -18,11 +19,14 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import time
 import uuid
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -37,6 +41,45 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+#: Built-in number formats that show a date or a time.
+DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+#: Parts of a number format that are shown as they are, and conditions.
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+#: Rows of a sheet that are decoded at a time.
+CHUNK_ROWS = 10_000
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles whose format shows a date or a time."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    root = ElementTree.fromstring(book.read("xl/styles.xml"))
+    formats = set(DATE_FORMATS)
+    for fmt in root.iter(f"{_MAIN}numFmt"):
+        if re.search("[dmyhs]", _LITERAL.sub("", fmt.get("formatCode", "")).lower().replace("general", "")):
+            formats.add(int(fmt.get("numFmtId")))
+        else:
+            formats.discard(int(fmt.get("numFmtId")))
+    styles = root.find(f"{_MAIN}cellXfs")
+    return set() if styles is None else {n for n, xf in enumerate(styles) if int(xf.get("numFmtId", "0")) in formats}
+
+
+def _day_zero(book: zipfile.ZipFile) -> datetime:
+    """The date that the workbook counts days from."""
+    settings = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    later = settings is not None and settings.get("date1904") in ("1", "true")
+    return datetime(1904, 1, 1) if later else datetime(1899, 12, 30)
+
+
+def date_text(days: str, day_zero: datetime) -> str:
+    """A date cell as ``yyyy-MM-dd HH:mm:ss``, to the nearest second.  Days are
+    counted as if 1900 had a 29th of February, so earlier ones lie one off."""
+    number = Decimal(days)
+    if day_zero.year == 1899 and number < 60:
+        number += 1
+    seconds = int((number * 86_400).to_integral_value(ROUND_HALF_UP))
+    return str(day_zero + timedelta(seconds=seconds))
+
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
@@ -75,7 +118,7 @@ def _column_index(ref: str) -> int:
 def sheet_rows(content: bytes) -> Iterator[dict[int, str]]:
     """Rows of the first sheet as {column index: cell text}; absent cells are missing."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared = _shared_strings(book)
+        shared, dates, day_zero = _shared_strings(book), _date_styles(book), _day_zero(book)
         with book.open(_first_sheet_path(book)) as sheet:
             for _, elem in ElementTree.iterparse(sheet):
                 if elem.tag != f"{_MAIN}row":
@@ -93,6 +136,10 @@ def sheet_rows(content: bytes) -> Iterator[dict[int, str]]:
                         value = None if v is None else v.text
                         if value is not None and kind == "s":
                             value = shared[int(value)]
+                        elif value is not None and kind == "n" and int(cell.get("s", "0")) in dates:
+                            value = date_text(value, day_zero)
+                        elif value is not None and kind == "d":
+                            value = str(datetime.fromisoformat(value).replace(tzinfo=None, microsecond=0))
                     if value is not None and value != "":
                         cells[idx] = value
                 yield cells
@@ -116,25 +163,25 @@ def _typed(value: str | None, dtype: T.DataType):
     raise TypeError(f"unsupported cell type {dtype.simpleString()}")
 
 
-def decode_workbook(content: bytes, schema: T.StructType) -> pd.DataFrame:
-    """The first sheet of one workbook as typed rows; the header row names the columns."""
+def decode_workbook(content: bytes, schema: T.StructType, chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """The first sheet of one workbook as typed rows, some at a time; the
+    header row names the columns."""
     rows = sheet_rows(content)
     header = next(rows, None)
     if header is None:
-        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
+        return
     position = {name: idx for idx, name in header.items()}
     missing = [f.name for f in schema.fields if f.name not in position]
     if missing:
         raise ValueError(f"workbook lacks columns: {', '.join(missing)}")
-    columns: dict[str, list] = {f.name: [] for f in schema.fields}
-    for cells in rows:
-        if not cells:
-            continue
-        for f in schema.fields:
-            columns[f.name].append(_typed(cells.get(position[f.name]), f.dataType))
+    filled = filter(None, rows)
+    while chunk := list(islice(filled, chunk_rows)):
+        yield _frame([[_typed(cells.get(position[f.name]), f.dataType) for cells in chunk] for f in schema.fields], schema)
+
+
+def _frame(columns: list[list], schema: T.StructType) -> pd.DataFrame:
     out = {}
-    for f in schema.fields:
-        values = columns[f.name]
+    for f, values in zip(schema.fields, columns, strict=True):
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             out[f.name] = pd.array(values, dtype="Int64" if isinstance(f.dataType, T.LongType) else "Int32")
         elif isinstance(f.dataType, T.DoubleType):
@@ -155,12 +202,19 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType = RAW_SC
     )
     # The file source packs workbooks into partitions by size, so each task
     # decodes a few workbooks (or one large one) without shuffling their bytes.
+    return decode_workbooks(files, schema)
+
+
+def decode_workbooks(files: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Rows of the first sheet of every workbook in the binary column
+    ``content`` of ``files``."""
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                yield decode_workbook(bytes(content), schema)
+                yield from decode_workbook(bytes(content), schema)
 
-    return files.mapInPandas(decode, schema)
+    return files.select("content").mapInPandas(decode, schema)
 
 
 # -- CSV copies --------------------------------------------------------------
