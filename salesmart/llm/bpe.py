@@ -13,6 +13,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ REMEMBERED_CHUNKS = 250_000
 REMEMBERED_WORDS = 200_000
 
 _NEVER = 1 << 40
+_MERGED = -1
 _SPACE = regex.compile(r"\s")
 #: Four controls that str.split() takes for white space and the pattern does not.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -99,18 +101,27 @@ class WordBpe:
         return [self.ids[x] for x in letters]
 
     def _merge(self, symbols: list[int]) -> list[int]:
-        """Exact encoding: the pair of lowest rank merges first, leftmost of equals."""
-        rank_of, symbols = self.ranks.get, symbols[:]
-        ranks = [rank_of(pair, _NEVER) for pair in zip(symbols, symbols[1:], strict=False)]
-        while ranks and (least := min(ranks)) < _NEVER:
-            at = ranks.index(least)
-            symbols[at : at + 2] = [self.made[least]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((symbols[at - 1], symbols[at]), _NEVER)
-            if at < len(ranks):
-                ranks[at] = rank_of((symbols[at], symbols[at + 1]), _NEVER)
-        return symbols
+        """Exact encoding: the pair of lowest rank merges first, leftmost of
+        equals.  A heap holds the ranks of all pairs; those whose symbols have
+        changed since are passed over."""
+        rank_of, symbols, size = self.ranks.get, symbols[:], len(symbols)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        ranks = map(rank_of, zip(symbols, symbols[1:], strict=False))
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
+        heapify(heap)
+        while heap:
+            rank, at = heappop(heap)
+            other = after[at]
+            if other == size or rank_of((symbols[at], symbols[other])) != rank:
+                continue
+            symbols[at], symbols[other] = self.made[rank], _MERGED
+            after[at] = after[other]
+            if after[at] < size:
+                before[after[at]] = at
+            for first in (before[at], at):
+                if first >= 0 and after[first] < size and (rank := rank_of((symbols[first], symbols[after[first]]))) is not None:
+                    heappush(heap, (rank, first))
+        return [s for s in symbols if s != _MERGED]
 
     def _longest(self, word: str) -> list[int]:
         """Greedy cut into the longest tokens; the last one takes the end mark."""
