@@ -1,18 +1,24 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage reads what the one before it kept.  ``run`` stores every stage in
-the shared folder, so a failure costs the current stage alone.
+Each stage reads what the one before it kept.  ``run`` stores every stage, so a
+lost executor costs a part of the current one.  Given a folder, it also takes
+up a run that ended early after its last complete stage.
+
+Every stage keeps all columns, whatever their names, and accepts an empty
+table, null ids and texts, and repeated rows; each says what becomes of them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe, exact_dedup, language, mixing, near_dedup
-from salesmart.session import fresh_folder
+from salesmart.llm.scratch import Scratch
+from salesmart.sources.workbook import complete_copies
 
 #: Below this mean probability a text is taken for none of the languages.
 LEAST_LANGUAGE_SCORE = 0.35
@@ -32,22 +38,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of all with the same text, the one with the largest id."""
+    """Keep one document of all with the same text, the one with the largest
+    id.  A null text equals an empty one."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    """Keep one document of each near-duplicate group, the one with the
+    smallest id.  Texts without a word are in no group and stay."""
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights."""
+    """Repeat or leave out documents so that the sources meet their weights.
+    Null is a source too; texts without a word count for nothing."""
     return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and the text they decode to."""
+    """Token ids of every document of the mix, and the text they decode to; a
+    null text has none."""
     return bpe.encode_texts(docs, bpe.read_tokenizer(os.environ["TOKENIZER_DIR"]))
 
 
@@ -60,11 +70,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of the deduplicated and mixed documents of a folder."""
-    folder = fresh_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Token ids of the deduplicated and mixed documents of ``sf_dir``.
+
+    With ``folder`` the stages stay there, and a later call with the same
+    folder does only what is missing.  Otherwise each goes when the next one is
+    complete."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if folder is None:
+            work = Scratch(spark, f"corpus-{name}")
+            docs = work.keep(stage(spark, docs, sf_dir))
+            if before:
+                before.remove()
+            before = work
+            continue
+        complete = complete_copies(spark, f"{folder}/{name}")
+        path = complete[0] if complete else f"{folder}/{name}/{uuid.uuid4().hex[:12]}"
+        if not complete:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
