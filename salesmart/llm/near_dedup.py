@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -191,9 +191,10 @@ def near_duplicate_groups(
     keeps its rows.  Other columns of ``docs`` are not read.
 
     Equal multisets collapse to one node first.  In each bucket of a band every
-    node is checked against the smallest one; only nodes that are then still in
-    different components are checked against each other, so a bucket full of
-    near copies of one text costs one check per copy.
+    node is checked against the smallest one.  Where that leaves a bucket in
+    several components, all nodes are also checked against the one with the
+    fewest shingles of its own.  Nodes that are then still apart are compared if
+    they share one of the rarest shingles, without which they cannot be similar.
     """
     spark = docs.sparkSession
     source = docs.select(
@@ -214,28 +215,42 @@ def near_duplicate_groups(
             filled.select("row", "size", "keys").join(nodes.select(F.col("node").alias("row")), "row")
             .select(F.col("row").alias("node"), "size", F.explode("keys").alias("key"))
         )
-        shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-        buckets = work.keep(keyed.join(shared.select("key", "hub"), "key"))
-        texts = work.keep(
-            filled.select(F.col("row").alias("node"), "size", "words").join(buckets.select("node").distinct(), "node", "left_semi")
+        # Stored before the join, so that Spark can split a bucket that very many texts share.
+        shared = work.keep(
+            keyed.groupBy("key").agg(F.min(F.struct("node", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
         )
+        buckets = work.keep(keyed.join(shared, "key"))
+        # The candidates grow with the texts, so they are never broadcast.
+        candidates = buckets.select("node").distinct().hint("merge")
+        texts = work.keep(filled.select(F.col("row").alias("node"), "words").join(candidates, "node", "left_semi"))
 
         def linked(pairs: DataFrame) -> DataFrame:
-            """The pairs whose texts are similar; the shorter text's share of
-            the longer one bounds the similarity before any text is read."""
-            left = texts.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("words").alias("words_a"))
-            right = texts.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("words").alias("words_b"))
-            return (
-                pairs.join(left, "a").join(right, "b")
-                .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
-                .where(_overlap(shingle_words)("words_a", "words_b") >= similarity)
-                .select("a", "b")
-            )
-
-        to_hub = work.keep(linked(buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()))
-        parts = connected_components(to_hub)
-        rest = work.keep(linked(_untested(buckets, parts)))
-        parts = connected_components(to_hub.union(rest))
+            """The pairs of nodes ``a`` and ``b`` whose texts are similar."""
+            left = texts.select(F.col("node").alias("a"), F.col("words").alias("words_a"))
+            right = texts.select(F.col("node").alias("b"), F.col("words").alias("words_b"))
+            compared = pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
+            return work.keep(compared.where(_overlap(shingle_words)("words_a", "words_b") >= similarity).select("a", "b"))
+
+        fits = F.least("size", "hub.size") >= similarity * F.greatest("size", "hub.size")
+        links = linked(buckets.where((F.col("node") != F.col("hub.node")) & fits).select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
+        parts = connected_components(links)
+        placed = buckets.join(parts, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("part"))
+        mixed = work.keep(_mixed(placed))
+        bags = work.keep(
+            texts.join(mixed.select("node").distinct(), "node", "left_semi").mapInArrow(_spread(shingle_words), "node long, shingle long, times long")
+        )
+        spread = work.keep(bags.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("times").alias("times")))
+        rated = work.keep(_with_partners(mixed, spread, similarity))
+        centres = work.keep(rated.groupBy("key").agg(F.max(F.struct(F.col("common") / F.col("size"), "node", "size", "common", "part")).alias("centre")))
+        beside = rated.join(centres, "key").where("node <> centre.node")
+        to_centre = beside.where((F.col("part") != F.col("centre.part")) & _may_link("size", "common", "centre.size", "centre.common", similarity))
+        more = linked(to_centre.select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
+        links = work.keep(links.union(more))
+        parts = connected_components(links)
+        placed = beside.drop("part").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+        mixed = work.keep(_mixed(placed.select("key", "node", "size", "common", "part")))
+        links = links.union(linked(_by_rare_shingles(mixed, bags, spread, similarity)))
+        parts = connected_components(links)
 
         member = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
         groups = member.groupBy("component").agg(F.min("least").alias("group_id"), F.sum("rows").alias("group_size"))
@@ -258,10 +273,11 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """The rows of ``docs`` without those that are not ``kept``, with all their
     columns; of rows that repeat both id and text one stays."""
     groups = near_duplicate_groups(docs, id_column, text_column, **options)
-    dropped = groups.where("not kept").select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = docs[id_column].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_column]) == F.col("_hash"))
-    kept = docs.join(dropped, same, "left_anti")
-    repeated = groups.where("kept").groupBy(id_column, "text_hash").count().where("count > 1")
+    dropped = groups.where("not kept").select(F.col(id_column).alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    same = F.col(f"doc.{id_column}").cast("long").eqNullSafe(F.col("dropped_id")) & (F.xxhash64(f"doc.{text_column}") == F.col("dropped_hash"))
+    kept = rows.join(dropped, same, "left_anti").select("doc.*")
+    repeated = groups.where("kept").groupBy(id_column, "text_hash").agg(F.count("*").alias("n")).where("n > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates([id_column, text_column])
 
 
@@ -269,19 +285,60 @@ def _is_kept() -> Column:
     return (F.col("size") == 0) | F.col("id").eqNullSafe(F.col("group_id"))
 
 
-def _untested(buckets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different components, without those
-    that were checked as a node and its hub."""
-    placed = buckets.join(parts, "node", "left").select("key", "node", "hub", F.coalesce("component", "node").alias("part"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key")
-    placed = placed.join(mixed, "key")
-    kinds = placed.select("key", "part").distinct()
-    across = kinds.join(kinds.withColumnRenamed("part", "other"), "key").where("part < other")
-    left = placed.select("key", "part", "hub", F.col("node").alias("a"))
-    right = placed.select("key", F.col("part").alias("other"), F.col("node").alias("b"))
-    return (
-        across.join(left, ["key", "part"]).join(right, ["key", "other"])
-        .where("a <> hub and b <> hub")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The rows of buckets whose nodes lie in more than one component."""
+    mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
+    return placed.join(mixed.select("key"), "key", "left_semi")
+
+
+def _spread(shingle_words: int):
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every shingle of each text and how often it stands there."""
+        for batch in batches:
+            for node, words in zip(batch.column("node").to_pylist(), batch.column("words"), strict=True):
+                elements, counts, _ = _bag(words.as_py(), shingle_words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(counts), node)), pa.array(elements.view(np.int64)), pa.array(counts)], names=["node", "shingle", "times"]
+                )
+
+    return spread
+
+
+def _may_link(size: str, common: str, other_size: str, other_common: str, similarity: float) -> Column:
+    """Whether two texts can be similar, as only the shingles that they have in
+    common with any text can overlap."""
+    return (1 + similarity) * F.least(common, other_common) >= similarity * (F.col(size) + F.col(other_size)) - 1e-6
+
+
+def _with_partners(placed: DataFrame, spread: DataFrame, similarity: float) -> DataFrame:
+    """The rows that can have a link in their bucket: not even the smallest
+    text there is too large for the shingles that they have in common."""
+    own = spread.where("texts = 1").groupBy("node").agg(F.sum("times").alias("own"))
+    rated = placed.join(own, "node", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    least = rated.groupBy("key").agg(F.min("size").alias("least"))
+    return rated.join(least, "key").where(_may_link("size", "common", "least", "common", similarity)).drop("least")
+
+
+def _by_rare_shingles(mixed: DataFrame, bags: DataFrame, spread: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of nodes in different components that can be similar.
+
+    Two similar texts share one of their rarest shingles, taken in one order
+    until those left do not suffice for a link to the smallest text of the
+    node's buckets.  Components but the largest of a bucket look for partners.
+    """
+    sizes = mixed.groupBy("key", "part").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.min("least").alias("least"))
+    known = mixed.join(main, "key").groupBy("node", "size", "common", "part").agg(
+        F.min("least").alias("least"), F.max(F.col("part") != F.col("main")).alias("seeks")
+    )
+    least = F.greatest("least", similarity * F.col("size"))
+    spare = F.col("size") - similarity / (1 + similarity) * (F.col("size") + least) + 1e-6
+    rank = Window.partitionBy("node").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    rarest = (
+        bags.join(known, "node").join(spread.select("shingle", "texts"), "shingle")
+        .withColumn("rarer", F.coalesce(F.sum("times").over(rank), F.lit(0))).where((F.col("rarer") <= spare) & (F.col("texts") > 1))
     )
+    one, other = (rarest.select("shingle", "seeks", *(F.col(c).alias(f"{c}_{n}") for c in ("node", "size", "common", "part"))) for n in "ab")
+    return one.where("seeks").drop("seeks").join(other.drop("seeks"), "shingle").where(
+        (F.col("part_a") != F.col("part_b")) & _may_link("size_a", "common_a", "size_b", "common_b", similarity)
+    ).select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
