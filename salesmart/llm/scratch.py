@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import fresh_folder
 
+#: Spark's setting to remove shuffle files at the end of a query.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A new folder under ``spark.checkpoint.dir`` for one job's tables."""
@@ -20,10 +23,16 @@ class Scratch:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back: later steps start from the stored
-        rows, whichever executor computed them."""
+        rows, whichever executor computed them.  The shuffle files of the
+        write go with it, so a job needs the disk of one step at a time."""
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(CLEAN_UP, None)
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(CLEAN_UP, before) if before else self.spark.conf.unset(CLEAN_UP)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
