@@ -370,6 +370,57 @@ def build_star(spark: SparkSession, store: Store, dated: bool = False) -> dict:
     return counts
 
 
+#: Partition column of a fact table that is stored by month.
+FACT_MONTH = "sale_month"
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(FACT_MONTH, F.date_format("date_id", "yyyy-MM"))
+
+
+def update_star(spark: SparkSession, store: Store) -> dict:
+    """Bring the star schema up to date from what was loaded since the last
+    time; returns the number of rows added to each table.
+
+    The fact is stored by calendar month of its orders.  New items are those
+    above its highest id, priced and dated as a full build does it, and each
+    month without new sales keeps its files.  The first call builds all tables.
+    """
+    customers, products, orders, items = (store.read(t) for t in ("customers", "products", "orders", "order_items"))
+    built = store.read_if_exists("fact_sales")
+    if built is not None and FACT_MONTH not in built.columns:
+        raise ValueError("fact_sales is not stored by month; drop it to build it anew")
+    if built is None:
+        added = {
+            "dim_customer": store.rebuild(star.dim_customer(customers), "dim_customer"),
+            "dim_product": store.rebuild(star.dim_product(products), "dim_product"),
+            "dim_date": store.rebuild(star.dim_date(orders), "dim_date"),
+        }
+        fact = _by_month(star.fact_sales(items, orders, products, product_rows=added["dim_product"]))
+        # Sorted by month, so that a task writes few files.
+        return added | {"fact_sales": store.rebuild(fact.repartitionByRange(FACT_MONTH, "transaction_id"), "fact_sales", [FACT_MONTH])}
+
+    last = built.agg(F.max("transaction_id")).first()[0]
+    new_items = items if last is None else items.where(F.col("transaction_id") > last)
+    fact = _by_month(star.fact_sales(new_items, orders, products)).checkpoint()
+    dates = star.dim_date(fact.select(F.col("date_id").cast("timestamp_ntz").alias("invoicedate")))
+    added = {
+        "dim_customer": store.insert_if_absent(star.dim_customer(customers), "dim_customer", ["customerid"]),
+        "dim_product": store.insert_if_absent(star.dim_product(products), "dim_product", ["stockcode"]),
+        "dim_date": store.insert_if_absent(dates, "dim_date", ["date_id"]),
+    }
+    # The fact comes last: after a failure its highest id still asks for these items.
+    return added | {"fact_sales": store.append_counted(fact.select(*built.columns), "fact_sales")}
+
+
+def run_incremental_refresh(spark: SparkSession, store: Store, source: DataFrame) -> dict:
+    """A daily refresh whose star schema is extended instead of rebuilt."""
+    run_extract(spark, store, source)
+    if run_transform(spark, store)["status"] != "no_data":
+        run_normalise(spark, store)
+    return update_star(spark, store)
+
+
 def run_reports(spark: SparkSession, store: Store, sizes: dict[str, int] | None = None, show: bool = False) -> list[dict]:
     """Run each report with failures isolated: a failed report is logged,
     counts 0 rows and is flagged, and the others still run.  Only the

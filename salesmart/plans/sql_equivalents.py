@@ -359,3 +359,8 @@ SELECT stockcode, CAST(row_number() OVER w AS INTEGER) AS version, description,
        lead(load) OVER w IS NULL AS is_current
 FROM opened WINDOW w AS (PARTITION BY stockcode ORDER BY load)"""
 
+INCREMENTAL_STAR_SQL = "SELECT year(date_id) AS year, month(date_id) AS month, count(*) FILTER (WHERE early), count(*) FILTER (WHERE NOT early), " + (
+    "CAST(sum(revenue) AS DECIMAL(38,4)) FROM ("
+    + INCREMENTAL_REFRESH_SQL.replace("SELECT oi.transaction_id,", "SELECT oi.transaction_id <= (SELECT max(transaction_id) FROM clean) AS early,")
+    + ") GROUP BY ALL"
+)

@@ -716,3 +716,18 @@ def allocate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sale every returned unit is taken back from."""
     store, _ = transformed_store(spark, data_dir)
     return returns.allocate_returns(store.read(jobs.RETURNS), store.read(jobs.CLEAN))
+
+
+def incremental_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two refreshes that extend the star schema: the sales of each month
+    before the second, those it added, and the revenue after it."""
+    store = new_store(spark)
+    month = [F.year("date_id").alias("year"), F.month("date_id").alias("month")]
+    jobs.run_incremental_refresh(spark, store, read_input(spark, data_dir, "invoice_lines"))
+    before = store.read("fact_sales").groupBy(*month).agg(F.count("*").alias("rows_before")).checkpoint()
+    jobs.run_incremental_refresh(spark, store, read_input(spark, data_dir, "invoice_lines_next"))
+    after = store.read("fact_sales").groupBy(*month).agg(F.count("*").alias("rows"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+    earlier = F.coalesce("rows_before", F.lit(0))
+    return after.join(before, ["year", "month"], "left").select(
+        "year", "month", earlier.alias("rows_before"), (F.col("rows") - earlier).alias("rows_added"), "revenue"
+    )

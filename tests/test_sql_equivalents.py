@@ -64,6 +64,7 @@ CASES = [
     (runs.table_append, sql.REJECTED_BOTH_EXPORTS_SQL, False),
     (runs.stage_truncate_load, sql.INVOICE_LINES_SQL, False),
     (runs.refresh_without_resends, sql.REFRESH_WITHOUT_RESENDS_SQL, False),
+    (runs.incremental_star, sql.INCREMENTAL_STAR_SQL, False),
     (runs.product_versions, sql.PRODUCT_VERSIONS_SQL, False),
     (runs.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES_SQL, False),
     (runs.jdbc_roundtrip, sql.JDBC_ROUNDTRIP_SQL, False),
