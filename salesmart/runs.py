@@ -650,6 +650,15 @@ def stream_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read_split(spark, folders["clean"], KEYED_SCHEMA)
 
 
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue report, kept current while the lines arrive."""
+    from salesmart.streaming import revenue
+
+    folder = fresh_folder(spark, "revenue-stream")
+    revenue.keep_monthly_revenue(spark, arriving(data_dir, "invoice_lines"), folder).awaitTermination()
+    return revenue.read_report(spark, folder)
+
+
 # -- further reports -------------------------------------------------------------
 def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned units and value per stock code, from the stored returns table."""
