@@ -25,6 +25,8 @@ from salesmart.llm.scratch import scratch
 
 #: A text is part of the template only if it stands in so many pages.
 FIXED_PAGES = 10
+#: Templates of all hosts up to this size are sent to every executor.
+BROADCAST_BYTES = 32 << 20
 #: The article holds at least this share of a host's text.
 ARTICLE_SHARE = 0.5
 
@@ -277,5 +279,10 @@ def page_texts(pages: DataFrame, fixed_pages: int = FIXED_PAGES, share: float =
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     templates = host_templates(source.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html"), fixed_pages, share)
+    # Small templates go to the pages.  Others meet them by host, where Spark splits a host with very many pages.
+    texts = F.coalesce(F.size("fixed"), F.lit(0))
+    held = templates.agg(F.sum(F.octet_length("host") + 64 + 32 * F.greatest(texts, F.lit(0)))).first()[0]
+    if (held or 0) <= BROADCAST_BYTES:
+        templates = F.broadcast(templates)
     found = source.join(templates, "host", "left").mapInArrow(_texts, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
