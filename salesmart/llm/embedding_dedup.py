@@ -135,8 +135,8 @@ def _route(quantiser: Quantiser, dimension: int, reach: float, blocks: dict[int,
                         kinds = [pa.int32(), pa.int32(), pa.int8(), pa.int32()]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(v, k) for v, k in zip(sent, kinds, strict=True)]
-                            + [part.column(c).take(pa.array(row[s])) for c in ("row", "vector")],
-                            names=["list", "block", "role", "own", "row", "vector"],
+                            + [part.column(c).take(pa.array(row[s])) for c in ("row", "copies", "vector")],
+                            names=["list", "block", "role", "own", "row", "copies", "vector"],
                         )
 
     return route
@@ -159,10 +159,10 @@ def _compare(quantiser: Quantiser, dimension: int, reach: float, similarity: flo
             nonlocal block, queries
             if members and queries and (last or sum(len(q[0]) for q in queries) >= STEP):
                 if block is None:
-                    row, x = np.concatenate([m[0] for m in members]), np.concatenate([m[2] for m in members])
+                    row, copies, x = (np.concatenate([m[k] for m in members]) for k in (0, 2, 3))
                     of = np.full(len(x), at[0])
                     codes, off = quantiser.encode(x, of)
-                    block = row, x, codes, off, quantiser.edges(x, of)
+                    block = row, copies, x, codes, off, quantiser.edges(x, of)
                 columns = [np.concatenate(c) for c in zip(*queries, strict=True)]
                 for i in range(0, len(columns[0]), STEP):
                     yield from _links(quantiser, at[0], block, *(c[i : i + STEP] for c in columns), reach, similarity, result)
@@ -180,7 +180,7 @@ def _compare(quantiser: Quantiser, dimension: int, reach: float, similarity: flo
                     yield from answers(True)
                     at, members, block = (int(lists[a]), int(blocks[a])), [], None
                 part = batch.slice(a, b - a)
-                found = np.asarray(part.column("row")), np.asarray(part.column("own")), _unit(_matrix(part.column("vector"), dimension))
+                found = *(np.asarray(part.column(c)) for c in ("row", "own", "copies")), _unit(_matrix(part.column("vector"), dimension))
                 (queries if roles[a] else members).append(found)
                 yield from answers(False)
         yield from answers(True)
@@ -188,8 +188,8 @@ def _compare(quantiser: Quantiser, dimension: int, reach: float, similarity: flo
     return compare
 
 
-def _links(quantiser, of, block, row, own, x, reach, similarity, names) -> Iterator[pa.RecordBatch]:
-    members, y, codes, off, edges = block
+def _links(quantiser, of, block, row, own, copies, x, reach, similarity, names) -> Iterator[pa.RecordBatch]:
+    members, held, y, codes, off, edges = block
     # The estimate is wrong by no more than the coded vector is off.
     q, m = np.nonzero(quantiser.estimates(x, of, codes) + off >= similarity - 1e-9)
     # A pair that meets twice counts once: in one list by order, between two
@@ -206,6 +206,7 @@ def _links(quantiser, of, block, row, own, x, reach, similarity, names) -> Itera
         return
     ids, node = np.unique(np.concatenate([row[q], members[m]]), return_inverse=True)
     a, b = node[: len(q)], node[len(q) :]
+    others = np.bincount(node, np.concatenate([held[m], copies[q]]), len(ids)).astype(np.int64)
     least = np.arange(len(ids))
     while True:
         before = least.copy()
@@ -214,7 +215,7 @@ def _links(quantiser, of, block, row, own, x, reach, similarity, names) -> Itera
         if (least == before).all():
             break
     yield pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.array(np.bincount(node, minlength=len(ids)).astype(np.int64)), pa.array(ids[least])], names=names
+        [pa.array(ids), pa.array(others), pa.array(ids[least])], names=names
     )
 
 
@@ -231,8 +232,8 @@ def vector_links(
     links reach) and ``kept`` (it is that one).
 
     A vector that is null, empty, zero or of another length than most, or that
-    holds a null or non-finite component, links with nothing.  Equal rows link
-    like any others.  Other columns are not read.  ``similarity`` must be above
+    holds a null or non-finite component, links with nothing.  Equal vectors link
+    like any others, but are searched for once, with their number.  Other columns are not read.  ``similarity`` must be above
     0.  The index is fitted on at most about ``sample`` vectors and holds all;
     the lists and the lookup bounds lose no link.
     """
@@ -244,14 +245,18 @@ def vector_links(
     )
     with scratch(spark, "vectors") as work:
         rows = work.keep(
-            source.select("id", F.when(sound, F.col("vector")).alias("vector")).withColumn("row", F.monotonically_increasing_id())
+            source.select("id", F.when(sound, F.col("vector")).alias("vector"))
+            .select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("vector").alias("f1"), F.xxhash64(F.lit(1), "vector").alias("f2"))
         )
         sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("d")).count()
         common = sizes.orderBy(F.desc("count"), "d").first()
         if common is None:
             return _named(rows.withColumn("links", F.lit(0)).withColumn("component_id", F.col("id")), id_column).checkpoint()
-        dimension, count = common
-        usable = rows.where(F.size("vector") == dimension).select("row", "vector")
+        dimension = common["d"]
+        sized = rows.where(F.size("vector") == dimension)
+        kinds = work.keep(sized.groupBy("f1", "f2").agg(F.min("row").alias("first"), F.count("*").alias("copies")))
+        usable = work.keep(sized.select("row", "vector").join(kinds.select(F.col("first").alias("row"), "copies"), "row"))
+        count = usable.count()
         drawn = usable.where(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < min(1.0, sample / count) * (1 << 30)) if count > sample else usable
         x = _unit(_matrix(drawn.orderBy("row").select("vector").toArrow().column(0).combine_chunks(), dimension))
         quantiser = Quantiser.fit(x, max(1, min(int(2 * math.sqrt(count)), len(x) // PER_LIST)))
@@ -260,7 +265,7 @@ def vector_links(
         blocks = {r["list"]: -(-r["count"] // block) for r in held.where(F.col("count") > block).collect()}
         routed = usable.mapInArrow(
             _route(quantiser, dimension, reach, blocks),
-            "list int, block int, role byte, own int, row long, vector array<double>",
+            "list int, block int, role byte, own int, row long, copies long, vector array<double>",
         )
         found = work.keep(
             routed.repartition("list", "block").sortWithinPartitions("list", "block", "role")
@@ -268,7 +273,11 @@ def vector_links(
         )
         parts = connected_components(found.select(F.col("row").alias("a"), F.col("tied").alias("b")))
         links = found.groupBy("row").agg(F.sum("links").alias("links"))
-        placed = rows.select("row", "id").join(links, "row", "left").join(parts.withColumnRenamed("node", "row"), "row", "left")
+        kinds = work.keep(
+            kinds.join(links.toDF("first", "links"), "first", "left").join(parts.toDF("first", "component"), "first", "left")
+            .select("f1", "f2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component"))
+        )
+        placed = rows.select("row", "id", F.when(F.size("vector") == dimension, F.col("f1")).alias("f1"), "f2").join(kinds, ["f1", "f2"], "left")
         placed = placed.withColumn("component", F.coalesce("component", "row"))
         least = placed.groupBy("component").agg(F.min("id").alias("component_id"))
         return _named(placed.join(least, "component"), id_column).checkpoint()
