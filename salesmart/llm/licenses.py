@@ -7,6 +7,7 @@ word pairs that the text holds there decides.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -177,9 +178,11 @@ def _best(found: list[tuple[int, int, int, float]], lengths: list[int], least: f
     taken: dict[int, list[tuple[int, int]]] = {}
     for r, notice, start, share in sorted(found, key=lambda f: (-f[3], -lengths[f[1]], f)):
         end = start + lengths[notice]
+        # Spans taken so far lie apart and in order, so only the two beside it can overlap.
         spans = taken.setdefault(r, [])
-        if share >= least and all(end <= a or start >= b for a, b in spans):
-            spans.append((start, end))
+        at = bisect_left(spans, (start,))
+        if share >= least and (at == 0 or spans[at - 1][1] <= start) and (at == len(spans) or end <= spans[at][0]):
+            spans.insert(at, (start, end))
             out.append((r, notice, start, share))
     return sorted(out)
 
