@@ -30,6 +30,9 @@ STEP_CHARS = 1 << 20
 REMEMBERED_CHUNKS = 250_000
 REMEMBERED_WORDS = 200_000
 
+#: Letters up to which searching a word is faster than keeping a heap.
+SHORT_WORD = 64
+
 _NEVER = 1 << 40
 _MERGED = -1
 _SPACE = regex.compile(r"\s")
@@ -102,8 +105,24 @@ class WordBpe:
 
     def _merge(self, symbols: list[int]) -> list[int]:
         """Exact encoding: the pair of lowest rank merges first, leftmost of
-        equals.  A heap holds the ranks of all pairs; those whose symbols have
-        changed since are passed over."""
+        equals.  A short word is searched for it anew each time."""
+        if len(symbols) > SHORT_WORD:
+            return self._merge_long(symbols)
+        rank_of, symbols = self.ranks.get, symbols[:]
+        ranks = [rank_of(pair, _NEVER) for pair in zip(symbols, symbols[1:], strict=False)]
+        while ranks and (least := min(ranks)) < _NEVER:
+            at = ranks.index(least)
+            symbols[at : at + 2] = [self.made[least]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((symbols[at - 1], symbols[at]), _NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((symbols[at], symbols[at + 1]), _NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """The same with a heap of the ranks of all pairs, whose time follows
+        the length; pairs whose symbols have changed since are passed over."""
         rank_of, symbols, size = self.ranks.get, symbols[:], len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         ranks = map(rank_of, zip(symbols, symbols[1:], strict=False))

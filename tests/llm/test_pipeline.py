@@ -70,6 +70,9 @@ def test_long_words_encode_in_time():
     folder = os.environ["TOKENIZER_DIR"]
     bpe, library = WordBpe(read_tokenizer(folder)), Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
     r = random.Random(7)
+    for _ in range(3000):
+        symbols = bpe._symbols("".join(r.choices("aeinrst", k=r.randint(1, 60))) + bpe.end)
+        assert bpe._merge(symbols) == bpe._merge_long(symbols)
     for letters, size in (("acgt", 1_000_000), (string.ascii_lowercase, 200_000), ("ab", 100_000)):
         word = "".join(r.choices(letters, k=size))
         start = time.perf_counter()
