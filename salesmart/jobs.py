@@ -16,7 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.scalars import cast_customer_id
 from salesmart.operators import checks
+from salesmart.operators.joins import join_small
 from salesmart.operators.keys import estimated_bytes, next_key
 from salesmart.plans import history, normalise, reports, star, times, transform
 from salesmart.schemas import (
@@ -34,7 +36,7 @@ from salesmart.schemas import (
     PRODUCTS_SCHEMA,
     RAW_COLUMNS,
 )
-from salesmart.session import fresh_folder, run_concurrently
+from salesmart.session import fresh_folder, run_concurrently, working_folder
 from salesmart.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,7 @@ RECEIVED = "retail_data_received"
 REJECTED = "retail_data_rejected"
 CLEAN = "retail_data_clean"
 RETURNS = "retail_data_returns"
+SET_ASIDE = "retail_data_set_aside"
 
 
 # -- extract ---------------------------------------------------------------
@@ -137,22 +140,23 @@ def run_transform(
 
     # Rejected rows are appended only once keying has succeeded, so a failed
     # attempt leaves none behind.
-    keyed = transform.key_lines(staged, start)
     rejected_obs = Observation()
     rejected = transform.rejected_rows(staged).observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
     write_rejected = store.replace if rejected_mode == "replace" else store.append
     keyed_obs = Observation()
-    observed = keyed.observe(
-        keyed_obs,
-        F.count(F.lit(1)).alias("keyed"),
-        F.count_if(transform.is_clean()).alias("clean"),
-        F.count_if(transform.is_return()).alias("returns"),
-    )
-    run_concurrently({
-        "clean": lambda: store.replace(transform.valid_sales(observed), CLEAN),
-        "returns": lambda: store.replace(transform.sales_returns(keyed), RETURNS),
-        "rejected": lambda: write_rejected(rejected, REJECTED),
-    })
+    with working_folder(spark, "keyed") as folder:
+        keyed = transform.key_lines(staged, start, folder=folder)
+        observed = keyed.observe(
+            keyed_obs,
+            F.count(F.lit(1)).alias("keyed"),
+            F.count_if(transform.is_clean()).alias("clean"),
+            F.count_if(transform.is_return()).alias("returns"),
+        )
+        run_concurrently({
+            "clean": lambda: store.replace(transform.valid_sales(observed), CLEAN),
+            "returns": lambda: store.replace(transform.sales_returns(keyed), RETURNS),
+            "rejected": lambda: write_rejected(rejected, REJECTED),
+        })
     counts = keyed_obs.get
     clean, returns = int(counts["clean"]), int(counts["returns"])
     return {
@@ -220,14 +224,13 @@ def pending_rows(store: Store, batches: dict[str, DataFrame]) -> dict[str, DataF
     return out
 
 
-def materialise_pending(spark: SparkSession, pending: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each pending delta once to the shared folder and read it back.
+def materialise_pending(spark: SparkSession, pending: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each pending delta once to ``folder`` and read it back.
 
     The checks and the appends then read the same frozen rows: what is
     validated is exactly what is written, and the batches (aggregations
     over all clean lines) are computed once instead of once per check.
     """
-    folder = fresh_folder(spark, "pending")
     run_concurrently({table: (lambda df=df, table=table: df.write.parquet(f"{folder}/{table}")) for table, df in pending.items()})
     return {table: spark.read.schema(df.schema).parquet(f"{folder}/{table}") for table, df in pending.items()}
 
@@ -306,22 +309,23 @@ def run_normalise(
     schema_ready = ensure_normalised_tables(store)
     clean = store.read(CLEAN)
     batches = normalised_batches(clean)
-    pending = materialise_pending(spark, pending_rows(store, batches))
-
-    violations = validate_pending(store, pending)
-    checks.raise_on_violations(violations)
-    if check_reused_ids:
-        reused = conflicting_items(store, batches["order_items"])
-        if reused:
-            raise checks.IntegrityError(f"{reused} stored transaction ids belong to different lines")
-
-    def append(table: str) -> int:
-        return store.append_counted(pending[table], table) if table in tables else 0
-
-    # Parents before children: customers and products, then orders, then items.
-    inserted = {f"insert_{t}": n for t, n in run_concurrently({t: (lambda t=t: append(t)) for t in ("customers", "products")}).items()}
-    inserted["insert_orders"] = append("orders")
-    inserted["insert_order_items"] = append("order_items")
+    with working_folder(spark, "pending") as folder:
+        pending = materialise_pending(spark, pending_rows(store, batches), folder)
+
+        violations = validate_pending(store, pending)
+        checks.raise_on_violations(violations)
+        if check_reused_ids:
+            reused = conflicting_items(store, batches["order_items"])
+            if reused:
+                raise checks.IntegrityError(f"{reused} stored transaction ids belong to different lines")
+
+        def append(table: str) -> int:
+            return store.append_counted(pending[table], table) if table in tables else 0
+
+        # Parents before children: customers and products, then orders, then items.
+        inserted = {f"insert_{t}": n for t, n in run_concurrently({t: (lambda t=t: append(t)) for t in ("customers", "products")}).items()}
+        inserted["insert_orders"] = append("orders")
+        inserted["insert_order_items"] = append("order_items")
     total = sum(inserted.values())
     return {
         "status": "no_op" if total == 0 else "success",
@@ -402,15 +406,17 @@ def update_star(spark: SparkSession, store: Store) -> dict:
 
     last = built.agg(F.max("transaction_id")).first()[0]
     new_items = items if last is None else items.where(F.col("transaction_id") > last)
-    fact = _by_month(star.fact_sales(new_items, orders, products)).checkpoint()
-    dates = star.dim_date(fact.select(F.col("date_id").cast("timestamp_ntz").alias("invoicedate")))
-    added = {
-        "dim_customer": store.insert_if_absent(star.dim_customer(customers), "dim_customer", ["customerid"]),
-        "dim_product": store.insert_if_absent(star.dim_product(products), "dim_product", ["stockcode"]),
-        "dim_date": store.insert_if_absent(dates, "dim_date", ["date_id"]),
-    }
-    # The fact comes last: after a failure its highest id still asks for these items.
-    return added | {"fact_sales": store.append_counted(fact.select(*built.columns), "fact_sales")}
+    with working_folder(spark, "new-sales") as folder:
+        _by_month(star.fact_sales(new_items, orders, products)).write.parquet(folder)
+        fact = spark.read.parquet(folder)
+        dates = star.dim_date(fact.select(F.col("date_id").cast("timestamp_ntz").alias("invoicedate")))
+        added = {
+            "dim_customer": store.insert_if_absent(star.dim_customer(customers), "dim_customer", ["customerid"]),
+            "dim_product": store.insert_if_absent(star.dim_product(products), "dim_product", ["stockcode"]),
+            "dim_date": store.insert_if_absent(dates, "dim_date", ["date_id"]),
+        }
+        # The fact comes last: after a failure its highest id still asks for these items.
+        return added | {"fact_sales": store.append_counted(fact.select(*built.columns), "fact_sales")}
 
 
 def run_incremental_refresh(spark: SparkSession, store: Store, source: DataFrame) -> dict:
@@ -512,6 +518,95 @@ def record_products(store: Store, offers: DataFrame) -> int:
     return store.append_counted(history.history_entries(store.read("product_history"), offers), "product_history")
 
 
+# -- corrections -----------------------------------------------------------
+BUILT = (REJECTED, CLEAN, RETURNS, "order_items", "orders", "products", "customers", "dim_customer", "dim_product", "dim_date", "fact_sales")
+
+
+def restate_period(spark: SparkSession, store: Store, record: DataFrame, start: str, end: str | None = None) -> dict:
+    """Replace the lines of a period, from ``start`` to before ``end``, by its
+    corrected record, and build every table anew from the lines now in force.
+
+    A line belongs by its own time; without a readable one it is in no period.
+    Lines of ``record`` outside the period are not loaded but kept in the
+    set-aside table, those already there only once.  The lines in force are the
+    received ones where the store keeps them, else the staged ones.  They must
+    account for every stored item: a store that took several exports without
+    keeping them, or that has forgotten customers, is refused unchanged.
+
+    Repeating a restatement changes nothing, and completes one that failed.
+    """
+    for table in (STAGING, RECEIVED):
+        store.finish_swap(table)
+    kept = [t for t in (RECEIVED, STAGING) if store.exists(t)]
+    lines, record = store.read(kept[0]).select(*RAW_COLUMNS), record.select(*RAW_COLUMNS)
+    items = store.read_if_exists("order_items")
+    stored = items.count() if items is not None else 0
+    if stored and stored != transform.split_counts(lines).first()["clean"]:
+        raise ValueError("the lines at hand do not account for the stored order items")
+
+    inside = times.in_period("InvoiceDate", start, end)
+    store.ensure_table(SET_ASIDE, record.schema)
+    set_aside = store.append_counted(record.where(~inside).exceptAll(store.read(SET_ASIDE)), SET_ASIDE)
+    in_force = lines.where(~inside).unionByName(record.where(inside))
+    # Without items a repeated call accepts whichever lines it finds.
+    for table in BUILT[::-1]:
+        store.drop(table)
+    # Received lines last: until then a repeated call starts from the old ones.
+    for table in kept[::-1]:
+        store.rewrite(in_force if table == kept[-1] else store.read(STAGING), table)
+    if run_transform(spark, store)["status"] == "no_data":
+        return {"set_aside": set_aside, "fact_sales": 0}
+    run_normalise(spark, store)
+    return {"set_aside": set_aside, "fact_sales": build_star(spark, store)["fact_sales"]}
+
+
+def forget_customers(spark: SparkSession, store: Store, before: str) -> int:
+    """Erase the customers whose latest line is older than ``before`` from every
+    table; returns their number.
+
+    They leave the customer tables.  Elsewhere their rows stay without a
+    customer id, so units and revenue do not change.  Sales, returns and
+    discarded lines all count as activity, as far as the store holds them: of
+    earlier exports, these are the orders.  An export that sends old lines again
+    brings their customers back.
+
+    Each table is complete at any time, and a repeated call finishes a failed one.
+    """
+    # Lines come last, since they tell whom to forget.
+    ids = {"dim_customer": "customerid", "customers": "customerid", "fact_sales": "customerid", RETURNS: "customerid",
+           CLEAN: "customerid", "orders": "customerid", RECEIVED: "CustomerID", STAGING: "CustomerID"}
+    for table in ids:
+        store.finish_swap(table)
+    present = {table: column for table, column in ids.items() if store.exists(table)}
+    seen = [
+        transform.cast_lines(store.read(t)) if t in (RECEIVED, STAGING) else store.read(t)
+        for t in (RETURNS, CLEAN, "orders", RECEIVED, STAGING) if t in present
+    ]
+    activity = reduce(DataFrame.unionByName, [rows.select("customerid", "invoicedate") for rows in seen])
+    latest = activity.where("customerid is not null").groupBy("customerid").agg(F.max("invoicedate").alias("latest"))
+    with working_folder(spark, "inactive") as folder:
+        latest.where(F.col("latest") < F.lit(before).cast("timestamp_ntz")).select("customerid").write.parquet(folder)
+        inactive = spark.read.parquet(folder)
+        number = inactive.count()
+        if number:
+            for table, column in present.items():
+                rows = store.read(table)
+                if table in ("customers", "dim_customer"):
+                    left = join_small(rows, inactive, ["customerid"], "left_anti", number).select(*rows.columns)
+                else:
+                    left = without_ids(rows, inactive, column, number)
+                store.rewrite(left, table)
+    return number
+
+
+def without_ids(rows: DataFrame, customers: DataFrame, column: str, number: int) -> DataFrame:
+    """``rows`` with null in ``column`` where it names one of ``customers``."""
+    known = F.col(column) if column == "customerid" else cast_customer_id(column)
+    named = customers.select(F.col("customerid").alias("_id"), F.lit(True).alias("_named"))
+    marked = join_small(rows.withColumn("_id", known), named, ["_id"], "left", number)
+    return marked.select(*[F.when(F.col("_named").isNull(), F.col(c)).alias(c) if c == column else c for c in rows.columns])
+
+
 # -- layouts ---------------------------------------------------------------
 ORDER_BUCKETS = 16
 # Spark refuses more than 100,000 buckets; this is the power of two below.
@@ -533,11 +628,9 @@ def cluster_orders(spark: SparkSession, store: Store, columns=("invoicedate", "c
     customer skips row groups by the filter.  Rows do not change."""
     from salesmart.operators.layout import cluster_by
 
-    orders = store.read("orders")
-    folder = f"{store.root}/{store.oltp}.db/orders_clustered"
-    orders.write.mode("overwrite").parquet(folder)
     options = {"parquet.bloom.filter.enabled#customerid": "true", "parquet.block.size": str(8 * 1024 * 1024)}
-    store.replace(cluster_by(spark.read.parquet(folder), list(columns)), "orders", options=options)
+    clustered = cluster_by(store.read("orders"), list(columns))
+    store.swap("orders", lambda name: clustered.write.format("parquet").options(**options).saveAsTable(name))
 
 
 def bucketed_items_with_orders(store: Store) -> DataFrame:
@@ -553,14 +646,9 @@ def bucket_orders_and_items(spark: SparkSession, store: Store, buckets: int | No
     get the same bucket count, sized from the larger (items)."""
     buckets = buckets or bucket_count(store.read("order_items"))
     for table, sort_cols in (("orders", ("invoiceno",)), ("order_items", ("invoiceno", "stockcode"))):
-        rows = store.read(table)
-        folder = f"{store.root}/{store.oltp}.db/{table}_copy"
-        rows.write.mode("overwrite").parquet(folder)
-        store.drop(table)
         # Each bucket is written by one task.
-        (spark.read.parquet(folder).repartition(buckets, "invoiceno").write.format("parquet")
-            .bucketBy(buckets, "invoiceno").sortBy(*sort_cols)
-            .saveAsTable(store.name(table)))
+        writer = store.read(table).repartition(buckets, "invoiceno").write.format("parquet")
+        store.swap(table, writer.bucketBy(buckets, "invoiceno").sortBy(*sort_cols).saveAsTable)
 
 
 # -- the notebook build: orders by invoice and time, stored by period --------

@@ -41,6 +41,7 @@ def number_rows(
     start: int,
     id_col: str = "transaction_id",
     num_partitions: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Prepend ``id_col`` = start, start+1, ... following ``order``.
 
@@ -49,6 +50,7 @@ def number_rows(
     partitions, so even one value held by a third of all rows does not
     land in a single task.  The positions are written once to the shared
     folder because range bounds are sampled and may differ if recomputed.
+    A caller that names ``folder`` can remove them once it has read the result.
     """
     spark = df.sparkSession
     n = num_partitions or max(shuffle_partitions(spark), -(-estimated_bytes(df) // RANGE_BYTES))
@@ -61,7 +63,7 @@ def number_rows(
         .withColumn("_pos", F.monotonically_increasing_id())
         .drop("_tie")
     )
-    folder = fresh_folder(spark, "keyed")
+    folder = folder or fresh_folder(spark, "keyed")
     positioned.write.parquet(folder)
     frozen = spark.read.parquet(folder)
 

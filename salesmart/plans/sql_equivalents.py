@@ -364,3 +364,34 @@ INCREMENTAL_STAR_SQL = "SELECT year(date_id) AS year, month(date_id) AS month, c
     + INCREMENTAL_REFRESH_SQL.replace("SELECT oi.transaction_id,", "SELECT oi.transaction_id <= (SELECT max(transaction_id) FROM clean) AS early,")
     + ") GROUP BY ALL"
 )
+
+_PRICED_ITEMS = """
+SELECT transaction_id, invoiceno, CAST(invoicedate AS DATE) AS date_id, {customer} AS customerid, stockcode, quantity,
+       CAST(quantity * unitprice AS DECIMAL(29,4)) AS revenue
+FROM order_items JOIN orders USING (invoiceno) JOIN products USING (stockcode)"""
+
+RESTATE_PERIOD_SQL = chain("""(
+    SELECT * FROM invoice_lines WHERE InvoiceDate < '2011-12-06 00:00:00'
+    UNION ALL SELECT * FROM invoice_lines_next WHERE InvoiceDate >= '2011-12-06 00:00:00')""") + _PRICED_ITEMS.format(customer="customerid")
+
+FORGET_CUSTOMERS_SQL = CHAIN + _PRICED_ITEMS.format(
+    customer="""CASE WHEN customerid IN (
+         SELECT customerid FROM keyed GROUP BY customerid HAVING max(invoicedate) >= TIMESTAMP '2011-06-01') THEN customerid END"""
+)
+
+SALES_CUBE_SQL = CHAIN + f"""
+SELECT grouping(country) = 1 AS all_countries, country, stockcode, year, quarter, month, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(round(sum(revenue), 2) AS DECIMAL(38,2)) AS revenue, count(DISTINCT invoiceno) AS orders, count(DISTINCT customerid) AS customers
+FROM ({_PRICED_ITEMS.format(customer="customerid")}) JOIN customers USING (customerid) JOIN dim_date USING (date_id)
+GROUP BY CUBE (country, stockcode), ROLLUP (year, quarter, month)"""
+
+DEMAND_FORECAST_SQL = CHAIN + f"""
+, sold AS (SELECT stockcode, date_id, quantity, (SELECT CAST(max(invoicedate) AS DATE) - 28 FROM orders) AS cut_off
+  FROM ({_PRICED_ITEMS.format(customer="customerid")})),
+periods AS (SELECT stockcode, CAST(floor((cut_off - date_id) / 28.0) AS INTEGER) AS period, quantity FROM sold),
+per_period AS (
+  SELECT stockcode, n, coalesce(sum(quantity) FILTER (WHERE period = n), 0) AS units, max(period) AS first_period
+  FROM periods, range(-1, 6) AS r(n) GROUP BY stockcode, n)
+SELECT stockcode, CAST(sum(units) FILTER (WHERE n = -1) AS BIGINT) AS units, CAST(sum(units) FILTER (WHERE n = 0) AS BIGINT) AS last_units,
+       CAST(median(units) FILTER (WHERE n BETWEEN 0 AND first_period) AS DOUBLE) AS forecast
+FROM per_period WHERE first_period >= 0 GROUP BY stockcode"""

@@ -94,10 +94,10 @@ def ranked_sales(staged: DataFrame) -> DataFrame:
     return valid_sales(cast_lines(staged)).withColumn(RANK, key_rank())
 
 
-def key_lines(staged: DataFrame, start: int = KEY_START, num_partitions: int | None = None) -> DataFrame:
+def key_lines(staged: DataFrame, start: int = KEY_START, num_partitions: int | None = None, folder: str | None = None) -> DataFrame:
     """Keyed lines: every line with a customer, numbered gap-free from
     ``start`` in time order, before the sale and return split."""
-    return number_rows(cast_lines(staged), KEY_ORDER, start, num_partitions=num_partitions)
+    return number_rows(cast_lines(staged), KEY_ORDER, start, num_partitions=num_partitions, folder=folder)
 
 
 def is_clean(quantity: Column | None = None, unitprice: Column | None = None) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators import checks, keys, layout
-from salesmart.plans import customers, history, normalise, products, reports, returns, star, transform
+from salesmart.plans import cube, customers, forecast, history, normalise, products, reports, returns, star, transform
 from salesmart.plans.chain import Chain
 from salesmart.schemas import KEY_START, KEYED_SCHEMA, RAW_SCHEMA
 from salesmart.sources import csv as csv_source
@@ -740,3 +740,31 @@ def incremental_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before, ["year", "month"], "left").select(
         "year", "month", earlier.alias("rows_before"), (F.col("rows") - earlier).alias("rows_added"), "revenue"
     )
+
+
+def restate_period(spark: SparkSession, data_dir: str, start: str = "2011-12-06 00:00:00") -> DataFrame:
+    """The fact table after the sales from ``start`` on were replaced by their
+    corrected export."""
+    store = new_store(spark)
+    jobs.run_refresh(spark, store, read_input(spark, data_dir, "invoice_lines"))
+    jobs.restate_period(spark, store, read_input(spark, data_dir, "invoice_lines_next"), start)
+    return store.read("fact_sales")
+
+
+def forget_customers(spark: SparkSession, data_dir: str, before: str = "2011-06-01 00:00:00") -> DataFrame:
+    """The fact table after customers without a line since ``before`` were erased."""
+    store = new_store(spark)
+    jobs.run_refresh(spark, store, read_input(spark, data_dir, "invoice_lines"))
+    jobs.forget_customers(spark, store, before)
+    return store.read("fact_sales")
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with subtotals at every level of country, product and time."""
+    c = _chain(spark, data_dir)
+    return cube.sales_cube(c.sales_fact, c.sales_customers)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units expected of each product in the last four weeks, beside those sold."""
+    return forecast.demand_forecast(_chain(spark, data_dir).sales_fact)

@@ -9,7 +9,7 @@ rows it inserts during the write itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from salesmart.session import fresh_folder
 
 # Which namespace each table lives in.
-STAGING_TABLES = ("retail_data_staging", "retail_data_received", "retail_data_rejected", "retail_data_clean", "retail_data_returns")
+STAGING_TABLES = ("retail_data_staging", "retail_data_received", "retail_data_set_aside", "retail_data_rejected", "retail_data_clean", "retail_data_returns")
 OLTP_TABLES = ("customers", "products", "product_history", "orders", "order_items")
 OLAP_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 
@@ -92,6 +92,43 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.name(table))
 
+    def swap(self, table: str, write: Callable[[str], None]) -> None:
+        """Put a new version in a table's place.  ``write`` creates it under the
+        name that it is given and may read the present one, which is dropped
+        only when the new one is complete."""
+        self.finish_swap(table)
+        written = self._next_version(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {written}")
+        write(written)
+        self.drop(table)
+        self.finish_swap(table)
+
+    def finish_swap(self, table: str) -> None:
+        """Complete a swap that ended after the old version was dropped."""
+        written = self._next_version(table)
+        if not self.exists(table) and self.spark.catalog.tableExists(written):
+            self.spark.sql(f"ALTER TABLE {written} RENAME TO {self.name(table)}")
+
+    def _next_version(self, table: str) -> str:
+        return f"{self.name(table)[:-1]}_next`"
+
+    def rewrite(self, df: DataFrame, table: str) -> None:
+        """Replace the table's rows with ``df``, which may be made from them.
+
+        A partitioned table is rewritten in place, each partition once its new
+        files are complete; one that ``df`` has no rows for stays as it is.
+        """
+        if not any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table))):
+            self.swap(table, lambda name: df.write.format("parquet").saveAsTable(name))
+            return
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            df.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(mode, before)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append ``df`` (matched by column name), creating the table on first use."""
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))

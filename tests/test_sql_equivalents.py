@@ -67,6 +67,10 @@ CASES = [
     (runs.incremental_star, sql.INCREMENTAL_STAR_SQL, False),
     (runs.product_versions, sql.PRODUCT_VERSIONS_SQL, False),
     (runs.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES_SQL, False),
+    (runs.restate_period, sql.RESTATE_PERIOD_SQL, False),
+    (runs.forget_customers, sql.FORGET_CUSTOMERS_SQL, False),
+    (runs.sales_cube, sql.SALES_CUBE_SQL, False),
+    (runs.demand_forecast, sql.DEMAND_FORECAST_SQL, False),
     (runs.jdbc_roundtrip, sql.JDBC_ROUNDTRIP_SQL, False),
 ]
 
