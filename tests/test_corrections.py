@@ -154,6 +154,15 @@ def test_cube_counts_each_order_and_customer_once(spark):
     assert sales_cube(spark.createDataFrame([], FACT), customers).count() == 0
 
 
+def test_cube_adds_subtotals_after_the_lines_are_summed(spark):
+    from salesmart.plans.cube import sales_cube
+
+    # Grouping sets would send every line through the shuffle once for each level.
+    customers = spark.createDataFrame([(1, "France")], "customerid int, country string")
+    cube = sales_cube(spark.createDataFrame([], FACT), customers)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_is_the_median_of_known_periods(spark):
     from salesmart.plans.forecast import demand_forecast
 
