@@ -106,6 +106,22 @@ def test_refresh_leaves_no_copies_in_the_shared_folder(spark):
     assert set(os.listdir(shared_dir(spark).removeprefix("file:"))) - before <= {os.path.basename(store.root)}
 
 
+def test_equal_tables_hold_the_same_rows_equally_often(spark):
+    from salesmart.operators.checks import same_rows
+
+    table = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    twice = table((1, None), (1, None), (2, "x"))
+    assert same_rows(twice, table((2, "x"), (1, None), (1, None)))
+    assert not same_rows(twice, table((1, None), (2, "x")))
+    assert not same_rows(table((1, None)), twice)
+
+
+def test_repeated_load_leaves_no_copies_in_the_shared_folder(spark, small_dir):
+    before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
+    assert all(r["same_rows"] for r in runs.rerun_no_op(spark, small_dir).collect())
+    assert not [name for name in set(os.listdir(shared_dir(spark).removeprefix("file:"))) - before if name.startswith("first-run")]
+
+
 def test_forgetting_keeps_a_fact_stored_by_month(spark):
     store = runs.new_store(spark)
     jobs.run_incremental_refresh(spark, store, frame(spark, [line("1", "A", "2011-01-05", 1.0), line("2", "A", "2011-07-05", 2.0)]))
