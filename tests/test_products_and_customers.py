@@ -13,7 +13,7 @@ import pytest
 from salesmart import jobs, runs
 from salesmart.operators.components import connected_groups
 from salesmart.operators.ranks import rows_below
-from salesmart.plans import customers, history, products
+from salesmart.plans import customers, history, normalise, products
 from salesmart.schemas import RAW_SCHEMA
 
 OFFER = "stockcode string, description string, unitprice decimal(18,4), offered_at timestamp_ntz"
@@ -133,3 +133,10 @@ def test_families_of_the_export(spark, small_dir):
     sizes = Counter(family.values())
     found = {tuple(r) for r in runs.product_families(spark, small_dir).collect()}
     assert found == {(c, f, sizes[f]) for c, f in family.items()}
+
+
+def test_only_customers_with_two_countries_have_their_first_line_sought(spark):
+    rows = [(1, None, 2), (1, "UK", 1), (2, "UK", 3), (2, "UK", 4), (None, "UK", 5), (None, "France", 6)]
+    found = normalise.customers_with_two_countries(spark.createDataFrame(rows, "customerid int, country string, transaction_id long"))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, "UK")]
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
