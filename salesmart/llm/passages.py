@@ -5,19 +5,23 @@ each other in both documents at similar distances form a chain, and aligning
 the words along a chain shows where the common passage begins and ends, even
 if some of its words differ.  A seed over a long window is a chain by itself: it
 finds passages whose short sequences also stand in various other documents.
+Where the first document with a long seed has too little of the passage, the
+others are compared by whole runs of the least length around that seed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.scratch import scratch
+from salesmart.llm.scratch import Scratch, scratch
 from salesmart.llm.words import mix, pack, shingles, steps, word_hashes
+from salesmart.operators.joins import join_small
 from salesmart.operators.keys import estimated_bytes
 from salesmart.session import shuffle_partitions
 
@@ -53,6 +57,11 @@ def _picked(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def long_words(size: int, min_words: int) -> int:
+    """Words of a long seed."""
+    return max(int(LONG_SEED * min_words), size)
+
+
 def pick_seeds(words: np.ndarray, size: int, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and places of one text's seeds, at every place where they stand,
     and whether they are long ones."""
@@ -60,7 +69,7 @@ def pick_seeds(words: np.ndarray, size: int, window: int, min_words: int) -> tup
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
     hashes, _ = shingles(words.astype(np.uint64), np.zeros(len(words), np.int64), size)
     places = _picked(hashes, window)
-    long = max(int(LONG_SEED * min_words), size)
+    long = long_words(size, min_words)
     count = len(words) - long + 1
     if count < 1:
         return hashes[places], places, np.zeros(len(places), bool)
@@ -382,6 +391,51 @@ def _aligned(size: int, min_words: int, identity: float):
     return aligned
 
 
+def _runs(long: int, min_words: int):
+    """A checksum of every run of ``min_words`` words around a text's long seeds."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around = np.arange(long - min_words, 1)
+        for batch in batches:
+            sums, rows, starts = [], [], []
+            for row, places, text in zip(batch.column("row").to_pylist(), batch.column("places"), batch.column("words"), strict=True):
+                words = memoryview(text.as_buffer())
+                at = np.unique(places.values.to_numpy()[:, None] + around)
+                at = at[(at >= 0) & (at <= len(words) // 4 - min_words)]
+                sums += [blake2b(words[4 * i : 4 * (i + min_words)], digest_size=8).digest() for i in at.tolist()]
+                rows.append(np.full(len(at), row, np.int64))
+                starts.append(at.astype(np.int32))
+            if sums:
+                columns = np.frombuffer(b"".join(sums), np.int64), np.concatenate(rows), np.concatenate(starts)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "row", "place"])
+
+    return runs
+
+
+def _outside(matches: DataFrame, found: DataFrame, words: int) -> DataFrame:
+    """Matches of ``words`` words that no passage of their two texts holds."""
+    held = (F.col("row") == F.col("a")) & (F.col("hub") == F.col("b")) & (F.col("start_a") <= F.col("place")) & (F.col("end_a") >= F.col("place") + words)
+    return matches.join(found.select("a", "b", "start_a", "end_a"), held, "left_anti")
+
+
+def _missed(work: Scratch, matches: DataFrame, found: DataFrame, texts: DataFrame, long: int, min_words: int) -> DataFrame:
+    """Matches between texts that share a run of ``min_words`` words although
+    the first text with a long seed of it has no passage with them all.
+
+    Every text of such a seed is tied to the first one with the same run, so
+    nothing depends on what earlier texts hold of it.
+    """
+    seeds = matches.where("long").select("row", "hub", "place", "hub_place")
+    seed = ["hub", "hub_place"]
+    several = seeds.groupBy(*seed).agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+    loose = work.keep(_outside(seeds, found, long).select(*seed).distinct().join(several.select(*seed), seed, "left_semi"))
+    members = join_small(seeds, loose, seed, "left_semi", loose.count()).groupBy("row").agg(F.collect_set("place").alias("places"))
+    runs = work.keep(members.join(texts.select("row", "words"), "row").mapInArrow(_runs(long, min_words), "run long, row long, place int"))
+    first = runs.groupBy("run").agg(F.min(F.struct("row", "place")).alias("first"), F.max("row").alias("high")).where("first.row < high")
+    tied = runs.join(first, "run").where("row <> first.row").select("row", F.col("first.row").alias("hub"), "place", F.col("first.place").alias("hub_place"))
+    return _outside(tied, found, min_words).withColumn("long", F.lit(True))
+
+
 def shared_passages(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -417,18 +471,25 @@ def shared_passages(
                 _matches, "row long, hub long, place int, hub_place int, long boolean"
             )
         )
-        chains = work.keep(
-            matches.repartition("row", "hub").sortWithinPartitions("row", "hub", "place")
-            .mapInArrow(_chains, "a long, b long, places_a array<int>, places_b array<int>, sizes array<int>")
-        )
         left = texts.select(F.col("row").alias("a"), F.col("words").alias("words_a"))
         right = texts.select(F.col("row").alias("b"), F.col("words").alias("words_b"))
-        found = work.keep(
-            chains.join(left, "a").join(right, "b").mapInArrow(
-                _aligned(seed_words, min_words, identity),
-                "a long, b long, start_a long, end_a long, start_b long, end_b long, equal long",
-            ).distinct()
-        )
+
+        def passages(matches: DataFrame) -> DataFrame:
+            chains = work.keep(
+                matches.repartition("row", "hub").sortWithinPartitions("row", "hub", "place")
+                .mapInArrow(_chains, "a long, b long, places_a array<int>, places_b array<int>, sizes array<int>")
+            )
+            return work.keep(
+                chains.join(left, "a").join(right, "b").mapInArrow(
+                    _aligned(seed_words, min_words, identity),
+                    "a long, b long, start_a long, end_a long, start_b long, end_b long, equal long",
+                ).distinct()
+            )
+
+        found = passages(matches)
+        missed = work.keep(_missed(work, matches, found, texts, long_words(seed_words, min_words), min_words))
+        if not missed.isEmpty():
+            found = found.unionByName(passages(missed))
         ids = texts.select("row", "id")
         named = (
             found.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")

@@ -214,6 +214,18 @@ def test_passages_whose_parts_stand_elsewhere(spark):
     assert sorted((x["doc_id"], x["start_word"], x["end_word"]) for x in found) == [(100 + i, 30, 90) for i in range(40)]
 
 
+def test_passages_of_which_an_earlier_text_has_almost_all(spark):
+    r = random.Random(18)
+    texts, shared = [], []
+    for _ in range(20):
+        other, passage = words(r, 60), words(r, 52)
+        texts += [" ".join([*words(r, 20), *passage[cut : cut + 46], *words(r, 20)]) for cut in (0, 6, 3)]
+        shared += [" ".join([*words(r, 30), *other, *words(r, 30), *passage, *words(r, 30)]) for _ in range(2)]
+    found = passages.shared_passages(documents(spark, texts + shared)).where("not kept").collect()
+    want = [(61 + 2 * i, 60 + 2 * i, *span) for i in range(20) for span in ((30, 90), (120, 172))]
+    assert sorted((x["doc_id"], x["other_id"], x["start_word"], x["end_word"]) for x in found) == want
+
+
 def test_passages_with_many_words_changed(spark):
     r = random.Random(17)
     texts = []
