@@ -123,3 +123,22 @@ def test_extract_from_workbooks_through_a_copy(spark, tmp_path):
     (books / "c.xlsx").write_bytes(_tiny_workbook())
     assert jobs.run_extract_files(spark, store, workbook_dir=str(books), copies_dir=copies)["row_count"] == 1
     assert store.read(jobs.STAGING).count() == 1
+
+
+def test_compressed_exports_and_tables(spark, tmp_path):
+    """Files are compressed, also those that a later insert adds, and read back alike."""
+    from salesmart.sources.tables import Store
+
+    df = spark.createDataFrame([("1", "A", 'two\n"lines"', 1, "2011-01-01 00:00:00", Decimal("1.5000"), 1.0, None)], RAW_SCHEMA)
+    folder = str(tmp_path / "csv")
+    csv_source.write_csv(df, folder, compression="gzip")
+    assert any(f.endswith(".csv.gz") for f in os.listdir(folder))
+    assert csv_source.read_csv(spark, folder).collect() == df.collect()
+    store = Store(spark, prefix="packed_")
+    store.ensure_table("retail_data_staging", RAW_SCHEMA)
+    store.append_counted(df, "retail_data_staging")
+    store.append(df, "retail_data_rejected")
+    store.append_counted(df, "retail_data_rejected")
+    for table, n in (("retail_data_staging", 1), ("retail_data_rejected", 2)):
+        assert store.read(table).collect() == df.collect() * n
+        assert all(".zstd." in f for f in store.read(table).inputFiles())
