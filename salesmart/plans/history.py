@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import latest_per_key
+from salesmart.plans.normalise import latest_offers
 from salesmart.plans.transform import RANK
 
 
 def product_offers(sales: DataFrame, order_col: str = RANK) -> DataFrame:
     """What an export offers: the description, price and time of each
     product's latest clean line."""
-    latest = latest_per_key(sales.select(order_col, "stockcode", "description", "unitprice", "invoicedate"), "stockcode", "invoicedate", order_col)
-    return latest.select("stockcode", "description", "unitprice", F.col("invoicedate").alias("offered_at"))
+    return latest_offers(sales, order_col).withColumnRenamed("invoicedate", "offered_at")
 
 
 def catalogue_offers(products: DataFrame) -> DataFrame:
