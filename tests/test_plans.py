@@ -115,3 +115,20 @@ def test_item_load_reads_only_the_batch_id_range(spark, loaded):
     pending = jobs.pending_rows(loaded, batches)
     text = plan_text(pending["order_items"])
     assert "GreaterThanOrEqual(transaction_id," in text and "LessThanOrEqual(transaction_id," in text
+
+
+def test_staging_runs_the_shuffles_of_its_source_once(spark):
+    # Made up for the test.
+    lines = [(str(i), "A", "cup", 1, "2011-03-07 09:05:00", None, 1.0, "France") for i in range(20)]
+    store, read = Store(spark, prefix="once_"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    export = spark.createDataFrame(lines, RAW_SCHEMA)
+    jobs.run_extract(spark, store, export)
+    more = export.withColumn("Country", seen("Country"))
+    assert jobs.run_extract(spark, store, more.exceptAll(export.limit(5)))["row_count"] == 15
+    assert read.value == 20
