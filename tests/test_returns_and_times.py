@@ -10,9 +10,11 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from salesmart import jobs, runs
+from salesmart.functions.scalars import parse_invoice_time
 from salesmart.plans.returns import allocate_returns
 from salesmart.plans.times import time_formats
 from salesmart.schemas import KEYED_SCHEMA, RAW_SCHEMA
@@ -117,3 +119,13 @@ def test_date_cells(style, value, settings, expected):
     chunks = [*decode_workbook(workbook(rows, formats, settings), T.StructType([T.StructField("when", T.StringType())]), chunk_rows=2)]
     assert [len(c) for c in chunks] == [2, 2, 1]
     assert {v for c in chunks for v in c["when"]} == {expected}
+
+
+def test_times_read_by_a_cast_are_those_of_the_pattern(spark):
+    good = ["2011-03-07 09:05:00", "1582-10-10 00:00:00", "2012-02-29 23:59:59", None]
+    read = spark.createDataFrame([(t,) for t in good], "t string").select(parse_invoice_time("t").cast("string"))
+    assert [r[0] for r in read.collect()] == good
+    assert "try_cast" in read._jdf.queryExecution().analyzed().toString().lower()
+    for bad in ("2011-02-30 00:00:00", "2011-03-07", "2011-03-07T09:05:00", "2011-03-07 09:05:0 ", "2011-03-07 24:00:00", "2011-03-07 09:05:00\n"):
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([(bad,)], "t string").select(parse_invoice_time("t")).collect()
