@@ -142,3 +142,11 @@ def test_compressed_exports_and_tables(spark, tmp_path):
     for table, n in (("retail_data_staging", 1), ("retail_data_rejected", 2)):
         assert store.read(table).collect() == df.collect() * n
         assert all(".zstd." in f for f in store.read(table).inputFiles())
+
+
+def test_each_distinct_cell_is_typed_once(monkeypatch):
+    typed, original = [], workbook._typed
+    monkeypatch.setattr(workbook, "_typed", lambda value, dtype: typed.append(value) or original(value, dtype))
+    field = RAW_SCHEMA["Quantity"].dataType
+    assert workbook._typed_column(["5", None, "5", "5.0"], field) == [5, None, 5, 5]
+    assert len(typed) == 3
